@@ -11,7 +11,6 @@ tests run them on DuckDB to check the Spark results.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
