@@ -1,0 +1,77 @@
+"""Custom stateful stream operators for per-record and per-partition order.
+
+Spark's built-in aggregations emit once per micro-batch and keep one
+watermark for the whole query.  Two behaviours need their own state:
+
+* a changelog that emits the new running count for every message, in
+  offset order, and
+* lateness judged per source partition: a message is late when its window
+  ended more than a grace period before the greatest timestamp of earlier
+  messages of the same partition.
+
+Both run in ``applyInPandasWithState``: rows cross to Python as Arrow
+batches, grouped by key or partition, and only a small state (a count or a
+maximum time) is kept between micro-batches.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+def _running_counts(key, frames, state):
+    rows = pd.concat(list(frames), ignore_index=True).sort_values(["partition", "offset"])
+    start = int(state.get[0]) if state.exists else 0
+    counts = start + np.arange(1, len(rows) + 1, dtype="int64")
+    state.update((int(counts[-1]),))
+    yield pd.DataFrame({"partition": rows["partition"].astype("int32").to_numpy(),
+                        "offset": rows["offset"].astype("int64").to_numpy(),
+                        "key": rows["key"].to_numpy(), "count": counts})
+
+
+def key_changelog(messages: DataFrame) -> DataFrame:
+    """For every message, the number of messages of its key up to it.
+
+    Messages are counted in (partition, offset) order; retries count again.
+    """
+    return messages.select("partition", "offset", "key").groupBy("key").applyInPandasWithState(
+        _running_counts, "partition int, offset bigint, key string, count bigint", "count bigint",
+        "append", GroupStateTimeout.NoTimeout)
+
+
+def _mark_late(grace_us: int):
+    def mark(key, frames, state):
+        rows = pd.concat(list(frames), ignore_index=True).sort_values("offset")
+        seen = int(state.get[0]) if state.exists else np.iinfo("int64").min
+        ts = rows["ts_us"].to_numpy(dtype="int64")
+        prev = np.maximum.accumulate(np.concatenate([[seen], ts]))[:-1]
+        late = (prev - rows["window_end_us"].to_numpy(dtype="int64")) > grace_us
+        state.update((int(max(seen, ts.max())),))
+        yield pd.DataFrame({"partition": rows["partition"].astype("int32").to_numpy(),
+                            "offset": rows["offset"].astype("int64").to_numpy(),
+                            "window_start_us": rows["window_start_us"].astype("int64").to_numpy(),
+                            "key": rows["key"].to_numpy(), "late": late})
+    return mark
+
+
+def mark_late_by_partition(messages: DataFrame, window_seconds: int, grace_seconds: int) -> DataFrame:
+    """Tag each message late or not, judged within its source partition.
+
+    A message is late when its tumbling window ended more than
+    ``grace_seconds`` before the greatest timestamp among earlier messages
+    (by offset) of its partition.  The state per partition is that maximum.
+    """
+    size = window_seconds * 1_000_000
+    ts = F.unix_micros("timestamp")
+    prepared = messages.select(
+        "partition", "offset", F.col("key").cast("string").alias("key"), ts.alias("ts_us"),
+        (F.floor(ts / size) * size).cast("bigint").alias("window_start_us"),
+        (F.floor(ts / size) * size + size).cast("bigint").alias("window_end_us"))
+    return prepared.groupBy("partition").applyInPandasWithState(
+        _mark_late(grace_seconds * 1_000_000),
+        "partition int, offset bigint, window_start_us bigint, key string, late boolean",
+        "max_ts_us bigint", "append", GroupStateTimeout.NoTimeout)
