@@ -314,3 +314,131 @@ def stream_publish_trips(spark: SparkSession, base_dir: str,
         for c in cols])
     msg.to_messages(shaped, F.col("DOLocationID"), cols).write.mode("overwrite").parquet(f"{root}/topic")
     return spark.read.parquet(f"{root}/topic")
+
+
+# DuckDB statements of the final results over the message table.
+
+def _int(x: str) -> str:
+    return (f"CASE WHEN TRY_CAST({x} AS DECIMAL(38,9)) = floor(TRY_CAST({x} AS DECIMAL(38,9))) "
+            f"THEN TRY_CAST(TRY_CAST({x} AS DECIMAL(38,9)) AS INTEGER) END")
+
+
+def _num(x: str, t: str) -> str:
+    return f"CASE WHEN lower(trim({x})) NOT IN ('nan', '') THEN TRY_CAST(trim({x}) AS {t}) END"
+
+
+def _ts(x: str) -> str:
+    return f"try_strptime({x}, '%Y-%m-%d %H:%M:%S')"
+
+
+_F = "trim(string_split(decode(value), ', ')[{i}])"
+_CSV_INT = {i: _int(f"CASE WHEN lower({_F.format(i=i)}) NOT IN ('nan', '') THEN {_F.format(i=i)} END")
+            for i in (1, 4, 6)}
+
+STREAM_RIDES_CSV_PARSE_SQL = f"""
+SELECT partition, "offset", decode(key) AS key, {_CSV_INT[1]} AS vendor_id,
+  {_ts(_F.format(i=2))} AS tpep_pickup_datetime, {_ts(_F.format(i=3))} AS tpep_dropoff_datetime,
+  {_CSV_INT[4]} AS passenger_count, {_num(_F.format(i=5), 'FLOAT')} AS trip_distance,
+  {_CSV_INT[6]} AS payment_type, {_num(_F.format(i=7), 'FLOAT')} AS total_amount
+FROM ride_messages WHERE topic = 'rides_csv'"""
+
+STREAM_VENDOR_COUNTS_SQL = f"""
+SELECT vendor_id, count(*) AS count FROM ({STREAM_RIDES_CSV_PARSE_SQL}) GROUP BY 1"""
+
+STREAM_VENDOR_SLIDING_COUNTS_SQL = f"""
+WITH r AS (SELECT * FROM ({STREAM_RIDES_CSV_PARSE_SQL}) WHERE tpep_pickup_datetime IS NOT NULL),
+w AS (SELECT vendor_id, time_bucket(INTERVAL 5 MINUTE, tpep_pickup_datetime) - INTERVAL 5 MINUTE * k AS window_start
+      FROM r, (VALUES (0), (1)) v(k))
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, vendor_id, count(*) AS count FROM w GROUP BY 1, 2, 3"""
+
+STREAM_PRICE_BRANCH_SQL = f"""
+SELECT partition, "offset", vendor_id, total_amount, CASE WHEN total_amount >= 40 THEN 'high' ELSE 'low' END AS branch
+FROM ({STREAM_RIDES_CSV_PARSE_SQL})"""
+
+_J = "json_extract_string(decode(value), '$.{f}')"
+
+STREAM_GREEN_JSON_LOAD_SQL = f"""
+SELECT partition, "offset", {_ts(_J.format(f='lpep_pickup_datetime'))} AS lpep_pickup_datetime,
+  {_ts(_J.format(f='lpep_dropoff_datetime'))} AS lpep_dropoff_datetime,
+  {_int(_J.format(f='PULocationID'))} AS PULocationID, {_int(_J.format(f='DOLocationID'))} AS DOLocationID,
+  TRY_CAST({_J.format(f='passenger_count')} AS DOUBLE) AS passenger_count,
+  TRY_CAST({_J.format(f='trip_distance')} AS DOUBLE) AS trip_distance,
+  TRY_CAST({_J.format(f='tip_amount')} AS DOUBLE) AS tip_amount
+FROM ride_messages WHERE topic = 'green_trips'"""
+
+STREAM_PAYMENT_TYPE_COUNTS_SQL = f"""
+SELECT {_J.format(f='payment_type')} AS payment_type, count(*) AS count FROM ride_messages
+WHERE topic = 'rides' AND {_J.format(f='payment_type')} IN ('1', '2') GROUP BY 1"""
+
+STREAM_MERGE_TOPICS_PICKUP_COUNTS_SQL = f"""
+WITH m AS (SELECT CAST(CASE WHEN TRY_CAST({_J.format(f='PULocationID')} AS DECIMAL(38,9))
+    = floor(TRY_CAST({_J.format(f='PULocationID')} AS DECIMAL(38,9)))
+    THEN TRY_CAST(TRY_CAST({_J.format(f='PULocationID')} AS DECIMAL(38,9)) AS BIGINT) END AS VARCHAR) AS PULocationID
+  FROM ride_messages WHERE topic IN ('green_trips', 'rides')),
+c AS (SELECT PULocationID, count(*) AS trips FROM m GROUP BY 1)
+SELECT *, CAST(dense_rank() OVER (ORDER BY trips DESC) AS INTEGER) AS rank FROM c"""
+
+STREAM_PAYMENT_SESSIONS_SQL = f"""
+WITH r AS (SELECT payment_type, timestamp AS ts FROM ({STREAM_RIDES_CSV_PARSE_SQL.replace('decode(key) AS key,', 'decode(key) AS key, timestamp,')})),
+g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY payment_type ORDER BY ts) IS NULL
+        OR ts - lag(ts) OVER (PARTITION BY payment_type ORDER BY ts) > INTERVAL 60 SECOND THEN 1 ELSE 0 END AS new FROM r),
+s AS (SELECT *, sum(new) OVER (PARTITION BY payment_type ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT payment_type, min(ts) AS session_start, max(ts) AS session_end, count(*) AS count FROM s GROUP BY payment_type, sid"""
+
+STREAM_POPULAR_DESTINATION_5MIN_SQL = f"""
+WITH g AS ({STREAM_GREEN_JSON_LOAD_SQL.replace('SELECT partition,', 'SELECT timestamp, partition,')}),
+c AS (SELECT time_bucket(INTERVAL 5 MINUTE, timestamp) AS window_start, DOLocationID, count(*) AS trips FROM g GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (PARTITION BY window_start ORDER BY trips DESC) AS rk FROM c)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, DOLocationID, trips FROM r WHERE rk = 1"""
+
+STREAM_RIDES_PICKUP_JOIN_SQL = f"""
+WITH r AS (SELECT partition AS ride_partition, "offset" AS ride_offset, timestamp AS ride_ts, decode(key) AS zone_key,
+    {_J.format(f='VendorID')} AS VendorID, {_ts(_J.format(f='tpep_dropoff_datetime'))} AS lastDropoffTime
+  FROM ride_messages WHERE topic = 'rides'),
+p AS (SELECT partition AS pickup_partition, "offset" AS pickup_offset, timestamp AS pickup_ts,
+    CASE WHEN TRY_CAST({_J.format(f='PULocationID')} AS DECIMAL(38,9)) = floor(TRY_CAST({_J.format(f='PULocationID')} AS DECIMAL(38,9)))
+      THEN TRY_CAST(TRY_CAST({_J.format(f='PULocationID')} AS DECIMAL(38,9)) AS BIGINT) END AS PULocationID,
+    {_ts(_J.format(f='tpep_pickup_datetime'))} AS pickupTime
+  FROM ride_messages WHERE topic = 'rides_pickup_location')
+SELECT ride_partition, ride_offset, pickup_partition, pickup_offset, zone_key, VendorID, PULocationID, pickupTime, lastDropoffTime
+FROM r JOIN p ON r.zone_key = CAST(p.PULocationID AS VARCHAR)
+  AND p.pickup_ts BETWEEN r.ride_ts - INTERVAL 20 MINUTE AND r.ride_ts + INTERVAL 20 MINUTE
+  AND abs(epoch(pickupTime) - epoch(lastDropoffTime)) < 660"""
+
+STREAM_ROUTE_STATS_SQL = f"""
+WITH r AS (SELECT {_int(_J.format(f='PULocationID'))} AS PULocationID, {_int(_J.format(f='DOLocationID'))} AS DOLocationID,
+    epoch({_ts(_J.format(f='tpep_dropoff_datetime'))}) - epoch({_ts(_J.format(f='tpep_pickup_datetime'))}) AS secs
+  FROM ride_messages WHERE topic = 'rides'),
+s AS (SELECT PULocationID, DOLocationID, avg(secs) AS avg_trip_seconds, CAST(min(secs) AS BIGINT) AS min_trip_seconds,
+    CAST(max(secs) AS BIGINT) AS max_trip_seconds, count(*) AS trips FROM r WHERE secs IS NOT NULL GROUP BY 1, 2)
+SELECT s.PULocationID, s.DOLocationID, pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone, avg_trip_seconds,
+  min_trip_seconds, max_trip_seconds, trips
+FROM s LEFT JOIN taxi_zones pz ON s.PULocationID = pz.LocationID LEFT JOIN taxi_zones dz ON s.DOLocationID = dz.LocationID"""
+
+STREAM_LATEST_DROPOFF_ZONES_SQL = f"""
+WITH r AS (SELECT partition, "offset", {_int(_J.format(f='PULocationID'))} AS PULocationID,
+    {_int(_J.format(f='DOLocationID'))} AS DOLocationID, {_ts(_J.format(f='tpep_dropoff_datetime'))} AS dropoff_time
+  FROM ride_messages WHERE topic = 'rides')
+SELECT r.partition, r."offset", r.PULocationID, r.DOLocationID, pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone, r.dropoff_time
+FROM r LEFT JOIN taxi_zones pz ON r.PULocationID = pz.LocationID LEFT JOIN taxi_zones dz ON r.DOLocationID = dz.LocationID
+WHERE r.dropoff_time = (SELECT max(dropoff_time) FROM r)"""
+
+STREAM_KEY_CHANGELOG_SQL = """
+SELECT partition, "offset", decode(key) AS key,
+  count(*) OVER (PARTITION BY decode(key) ORDER BY partition, "offset" ROWS UNBOUNDED PRECEDING) AS count
+FROM ride_messages WHERE topic = 'rides'"""
+
+
+def _late_windows_sql(topic_name: str, window_seconds: int, grace_seconds: int) -> str:
+    return f"""
+WITH m AS (SELECT partition, "offset", decode(key) AS key, epoch_us(timestamp) AS ts,
+    (epoch_us(timestamp) // {window_seconds * 1_000_000}) * {window_seconds * 1_000_000} AS ws
+  FROM ride_messages WHERE topic = '{topic_name}'),
+p AS (SELECT *, max(ts) OVER (PARTITION BY partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM m)
+SELECT make_timestamp(ws) AS window_start, key, count(*) AS count FROM p
+WHERE prev IS NULL OR prev - (ws + {window_seconds * 1_000_000}) <= {grace_seconds * 1_000_000} GROUP BY 1, 2"""
+
+
+STREAM_LATE_WINDOW_COUNTS_SQL = _late_windows_sql("rides", 10, 5)
+STREAM_STATE_EXPIRY_SQL = _late_windows_sql("rides_csv", 60, 3600)

@@ -43,10 +43,15 @@ def key_changelog(messages: DataFrame) -> DataFrame:
         "append", GroupStateTimeout.NoTimeout)
 
 
+# Smaller than any timestamp, yet far enough from the int64 limit that
+# subtracting a window end cannot overflow.
+NO_TIME_YET = -(2 ** 62)
+
+
 def _mark_late(grace_us: int):
     def mark(key, frames, state):
         rows = pd.concat(list(frames), ignore_index=True).sort_values("offset")
-        seen = int(state.get[0]) if state.exists else np.iinfo("int64").min
+        seen = int(state.get[0]) if state.exists else NO_TIME_YET
         ts = rows["ts_us"].to_numpy(dtype="int64")
         prev = np.maximum.accumulate(np.concatenate([[seen], ts]))[:-1]
         late = (prev - rows["window_end_us"].to_numpy(dtype="int64")) > grace_us
