@@ -209,3 +209,16 @@ def test_partition_folders_written(spark):
     path = df.inputFiles()[0]
     assert "file_year=" in path and "file_month=" in path
     assert os.path.exists(path.replace("file:", "")) or glob.glob(path.replace("file:", ""))
+
+
+def test_explanations_add_up(spark):
+    base = data_dir("sf0.001")
+    features = tm.feature_table(spark.read.parquet(f"{base}/yellow_trips.parquet"))
+    model = tm.train(features)
+    training, _ = tm.split(features)
+    explained = tm.explain(model, features, training, top_k=len(tm.FEATURES)).collect()
+    for r in explained[:200]:
+        total = sum(a.attribution for a in r.top_feature_attributions)
+        assert r.baseline_prediction_value + total == pytest.approx(r.predicted_tip_amount, abs=1e-6)
+        sizes = [abs(a.attribution) for a in r.top_feature_attributions]
+        assert sizes == sorted(sizes, reverse=True)

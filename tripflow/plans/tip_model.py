@@ -127,23 +127,26 @@ def explain(model: PipelineModel, features: DataFrame, training: DataFrame, top_
 
     A feature's contribution is weight x (value - training mean), summed
     over the indicator columns of a category, so contributions add up to
-    the prediction minus the prediction at the training mean.  All of it is
-    evaluated with array expressions on the executors.
+    the prediction minus the prediction at the training mean.  A category
+    sets exactly one indicator, so its contribution is one weight looked up
+    by the category's index, minus a per-feature constant; everything runs
+    as column expressions on the executors.
     """
     lr = model.stages[-1]
     weights = lr.coefficients.toArray().tolist()
     prepared = model.transform(_numeric_inputs(training))
     mean = prepared.agg(Summarizer.mean(F.col("features")).alias("m")).first().m.toArray().tolist()
     scored = model.transform(_numeric_inputs(features.withColumn("_row", F.struct(*features.columns))))
-    x = vector_to_array("features")
     parts = []
     for name, start, width in _feature_slots(prepared.limit(1)):
         w = weights[start:start + width]
         base = sum(wi * mi for wi, mi in zip(w, mean[start:start + width]))
-        dot = F.aggregate(
-            F.zip_with(F.slice(x, start + 1, width), F.array(*[F.lit(v) for v in w]), lambda a, b: a * b),
-            F.lit(0.0), lambda acc, v: acc + v)
-        contribution = dot - F.lit(base)
+        if name in NUMERIC_FEATURES:
+            value = F.lit(w[0]) * F.col(f"{name}_num")
+        else:
+            slot = F.col(f"{name}_idx").cast("int") + 1
+            value = F.coalesce(F.try_element_at(F.array(*[F.lit(v) for v in w]), slot), F.lit(0.0))
+        contribution = value - F.lit(base)
         parts.append(F.struct((-F.abs(contribution)).alias("_key"), F.lit(name).alias("feature"),
                               contribution.alias("attribution")))
     top = F.slice(F.sort_array(F.array(*parts)), 1, top_k)
