@@ -63,6 +63,15 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def first_rows(raw: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of a file scan, in file order.
+
+    ``take`` reads partitions in order, so the sample is the head of the
+    file; the bounded sample is turned back into a DataFrame.
+    """
+    return raw.sparkSession.createDataFrame(raw.take(n), raw.schema)
+
+
 def infer_csv_types(raw: DataFrame, sample_rows: int = 100) -> DataFrame:
     """Infer column types from the first ``sample_rows`` rows of a text table.
 
@@ -71,7 +80,7 @@ def infer_csv_types(raw: DataFrame, sample_rows: int = 100) -> DataFrame:
     parses as 'yyyy-MM-dd HH:mm:ss', else string; a column empty in every
     sampled row is string.  One aggregate classifies all columns at once.
     """
-    sample = raw.limit(sample_rows)
+    sample = first_rows(raw, sample_rows)
     aggs = []
     for i, c in enumerate(raw.columns):
         v = F.col(f"`{c}`")
@@ -97,3 +106,45 @@ def ddl_of(types: DataFrame) -> str:
     """Table definition text from (position, column_name, inferred_type) rows."""
     rows = sorted(types.collect(), key=lambda r: r.position)
     return ", ".join(f"`{r.column_name}` {r.inferred_type.upper()}" for r in rows)
+
+
+def create_csv_table(spark: SparkSession, name: str, path: str, types: DataFrame) -> DataFrame:
+    """Create a table over a CSV file with a header from an inferred definition."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({ddl_of(types)}) USING csv "
+              f"OPTIONS (path '{path}', header 'true', timestampFormat 'yyyy-MM-dd HH:mm:ss')")
+    return spark.table(name)
+
+
+FOOTER_SCHEMA = "file_name string, column_name string, stored_type string"
+
+
+def _footer_types(batches):
+    import pyarrow.parquet as pq
+    import pandas as pd
+    for pdf in batches:
+        rows = []
+        for path in pdf["path"]:
+            local = path[len("file:"):] if path.startswith("file:") else path
+            schema = pq.read_schema(local)
+            name = "/".join(path.rsplit("/", 2)[-2:])
+            rows += [(name, f.name, str(f.type)) for f in schema]
+        yield pd.DataFrame(rows, columns=["file_name", "column_name", "stored_type"])
+
+
+def stored_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, column, stored type) of every Parquet file under ``folder``.
+
+    File names are listed by Spark without reading contents, and each
+    footer is read on an executor, so no file passes through the driver.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet") \
+        .option("recursiveFileLookup", "true").load(folder).select("path")
+    return files.mapInPandas(_footer_types, FOOTER_SCHEMA)
+
+
+def schema_drift(types: DataFrame) -> DataFrame:
+    """Files and stored types of the columns whose type differs between files."""
+    drifting = types.groupBy("column_name").agg(F.count_distinct("stored_type").alias("n")).filter("n > 1")
+    return types.join(drifting.select("column_name"), "column_name", "left_semi") \
+        .select("file_name", "column_name", "stored_type")
