@@ -222,3 +222,40 @@ def test_explanations_add_up(spark):
         assert r.baseline_prediction_value + total == pytest.approx(r.predicted_tip_amount, abs=1e-6)
         sizes = [abs(a.attribution) for a in r.top_feature_attributions]
         assert sizes == sorted(sizes, reverse=True)
+
+
+def test_snake_case_and_sql_function(spark):
+    from tripflow.functions.codes import register_sql_functions, snake_case_columns
+    df = spark.createDataFrame([(1, 2, 3)], "VendorID int, PULocationID int, trip_distance int")
+    assert snake_case_columns(df).columns == ["vendor_id", "pu_location_id", "trip_distance"]
+    with pytest.raises(ValueError):
+        snake_case_columns(spark.createDataFrame([(1, 2)], "VendorID int, vendor_id int"))
+    register_sql_functions(spark)
+    got = [r[0] for r in spark.sql("SELECT payment_type_description(c) FROM VALUES (1), (2), (9), (NULL) AS t(c)").collect()]
+    assert got == ["Credit card", "Cash", "EMPTY", "EMPTY"]
+
+
+def test_csv_and_parquet_read_together(spark, tmp_path):
+    from tripflow.sources import files
+    base = data_dir("sf0.001")
+    yellow = spark.read.parquet(f"{base}/yellow_trips.parquet")
+    month = yellow.filter(F.col("source_file") == "yellow_tripdata_2023-01.csv.gz")
+    csv_dir = str(tmp_path / "yellow_tripdata_2023-01.csv")
+    month.drop("source_file").coalesce(1).write.option("header", True) \
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(csv_dir)
+    csv_file = [p for p in glob.glob(f"{csv_dir}/*.csv")][0]
+    both = files.read_by_extension(spark, [csv_file, f"{base}/yellow_trips.parquet"], "yellow")
+    assert both.count() == month.count() + yellow.count()
+    from_csv = both.filter(F.col("source_file").endswith(".csv")).drop("source_file")
+    assert from_csv.exceptAll(month.drop("source_file")).count() == 0
+    with pytest.raises(ValueError):
+        files.format_of("trips.xlsx")
+
+
+def test_json_document_records(spark, tmp_path):
+    from tripflow.sources import files
+    # Made-up product document with an inner array.
+    path = tmp_path / "doc.json"
+    path.write_text('{"products": [{"id": 1, "brand": "A", "price": 2.5}, {"id": 2, "brand": "B", "price": 4.0}]}')
+    rows = files.read_json_document(spark, str(path), "products").orderBy("id").collect()
+    assert [(r.id, r.brand) for r in rows] == [(1, "A"), (2, "B")]

@@ -68,3 +68,26 @@ def base_code(base_num: Column) -> Column:
         .otherwise(F.lit("e/"))
     )
     return F.when(n.isNotNull(), F.concat(prefix, F.format_string("%03x", n)))
+
+
+def snake_case(name: str) -> str:
+    """'VendorID' -> 'vendor_id', 'PULocationID' -> 'pu_location_id'."""
+    import re
+    s1 = re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", name)
+    s2 = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", s1)
+    return s2.lower()
+
+
+def snake_case_columns(df):
+    """Rename every column to snake case; raise when two names collide."""
+    names = [snake_case(c) for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"snake-case names collide: {names}")
+    return df.toDF(*names)
+
+
+def register_sql_functions(spark) -> None:
+    """Make the payment-type label callable from SQL as a named function."""
+    cases = " ".join(f"WHEN {k} THEN '{v}'" for k, v in PAYMENT_TYPE_LABELS.items())
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION payment_type_description(code INT) "
+              f"RETURNS STRING RETURN CASE code {cases} ELSE 'EMPTY' END")

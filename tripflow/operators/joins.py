@@ -44,3 +44,19 @@ def not_in(value: Column, has_null_key: Column, matched: Column) -> Column:
         .when(has_null_key, F.lit(None).cast("boolean"))
         .otherwise(F.lit(True))
     )
+
+
+def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                  left_time: str, right_time: str, within: str, extra: Column | None = None) -> DataFrame:
+    """Inner-join rows with equal keys whose times are at most ``within`` apart.
+
+    The same expression serves batch tables and streams: on streams, with
+    watermarks on both time columns, the time bound lets Spark drop join
+    state that can no longer match.
+    """
+    cond = ((F.col(left_key) == F.col(right_key))
+            & (F.col(right_time) >= F.col(left_time) - F.expr(f"INTERVAL {within}"))
+            & (F.col(right_time) <= F.col(left_time) + F.expr(f"INTERVAL {within}")))
+    if extra is not None:
+        cond = cond & extra
+    return left.join(right, cond, "inner")

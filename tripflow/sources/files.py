@@ -54,6 +54,39 @@ def read_trip_files(spark: SparkSession, paths: Sequence[str], service: str, fmt
     return df
 
 
+READERS = {".csv": "csv", ".csv.gz": "csv", ".parquet": "parquet"}
+
+
+def format_of(path: str) -> str:
+    """Reader format chosen from a file name; other extensions are rejected."""
+    for ext, fmt in sorted(READERS.items(), key=lambda kv: -len(kv[0])):
+        if path.endswith(ext):
+            return fmt
+    raise ValueError(f"unsupported file type: {path}")
+
+
+def read_by_extension(spark: SparkSession, paths: Sequence[str], service: str) -> DataFrame:
+    """Read CSV and Parquet trip files together, each by its own format.
+
+    Files are grouped by format and each group is read in one scan with the
+    declared schema; the groups are stacked by column name.
+    """
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        groups.setdefault(format_of(p), []).append(p)
+    parts = [read_trip_files(spark, group, service, fmt) for fmt, group in sorted(groups.items())]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def read_json_document(spark: SparkSession, path: str, array_field: str) -> DataFrame:
+    """The records of one inner array of JSON documents, one row each."""
+    docs = spark.read.option("multiLine", True).json(path)
+    return docs.select(F.inline(F.col(array_field)))
+
+
 def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with a header, every column as text."""
     return spark.read.option("header", True).csv(path)

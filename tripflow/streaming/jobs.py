@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import sized_broadcast
+from tripflow.operators.joins import interval_join, sized_broadcast
 from tripflow.session import run_dir
 from tripflow.sources.tables import load_table
 from tripflow.streaming import messages as msg
@@ -191,11 +191,9 @@ def stream_rides_pickup_join(spark: SparkSession, base_dir: str, tolerance_secon
         F.col("partition").alias("pickup_partition"), F.col("offset").alias("pickup_offset"),
         F.col("timestamp").alias("pickup_ts"), F.col("PULocationID").cast("string").alias("pickup_key"),
         "PULocationID", "pickupTime").withWatermark("pickup_ts", "25 minutes")
-    cond = ((F.col("zone_key") == F.col("pickup_key"))
-            & (F.col("pickup_ts") >= F.col("ride_ts") - F.expr("INTERVAL 20 MINUTES"))
-            & (F.col("pickup_ts") <= F.col("ride_ts") + F.expr("INTERVAL 20 MINUTES"))
-            & (F.abs(F.unix_seconds("pickupTime") - F.unix_seconds("lastDropoffTime")) < tolerance_seconds))
-    pairs = rides.join(pickups, cond, "inner").select(
+    close = F.abs(F.unix_seconds("pickupTime") - F.unix_seconds("lastDropoffTime")) < tolerance_seconds
+    pairs = interval_join(rides, pickups, "zone_key", "pickup_key", "ride_ts", "pickup_ts",
+                          "20 MINUTES", close).select(
         "ride_partition", "ride_offset", "pickup_partition", "pickup_offset", "zone_key", "VendorID",
         "PULocationID", "pickupTime", "lastDropoffTime")
     drain(pairs.writeStream.format("parquet").option("path", f"{root}/pairs").outputMode("append"),
