@@ -37,6 +37,15 @@ def payment_type_description(code: Column) -> Column:
     return expr.otherwise(F.lit("EMPTY"))
 
 
+def int_column(df, name: str) -> Column:
+    """Column ``name`` of ``df`` as int: a plain cast when it is already an
+    integer type, else the value when it is integral and NULL otherwise."""
+    from pyspark.sql import types as T
+    if isinstance(df.schema[name].dataType, (T.ByteType, T.ShortType, T.IntegerType)):
+        return F.col(name).cast("int")
+    return integer_or_null(F.col(name))
+
+
 def integer_or_null(value: Column) -> Column:
     """The value as an int when it holds an integral number, else NULL.
 

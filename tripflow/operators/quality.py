@@ -1,8 +1,9 @@
 """Data tests: each finds failing rows and reports a count per test.
 
-All tests on one model are evaluated in a single aggregate over one scan,
-except uniqueness, which needs one shuffle on the tested column with a
-partial count before it.  Lookups are joined as size-checked broadcasts.
+All tests on one model are evaluated in one pass over it: rows are grouped
+by the column tested for uniqueness (one shuffle, counted partially before
+it) while the other tests' failures are summed along, and a final small
+aggregate totals the groups.  Lookups are joined as size-checked broadcasts.
 """
 
 from __future__ import annotations
@@ -78,13 +79,26 @@ def run_checks(model_name: str, df: DataFrame, checks: Sequence[Check]) -> DataF
         elif c.test == "relationships":
             exprs[i] = F.count_if(col.isNotNull() & F.col(rel_cols[i]).isNull())
     counts: dict[int, int] = {}
-    if exprs:
+    uniques = [i for i, c in enumerate(checks) if c.test == "unique"]
+    if uniques:
+        # The first uniqueness test shares the pass: rows are counted per key
+        # (partially, before the shuffle) together with every other test's
+        # failures, then one small aggregate sums the groups.
+        first = uniques.pop(0)
+        key = checks[first].column
+        per_key = t.groupBy(F.col(key).alias("_key")).agg(
+            F.count(F.lit(1)).alias("_n"), *[e.alias(f"c{i}") for i, e in exprs.items()])
+        row = per_key.agg(
+            F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1)).alias(f"c{first}"),
+            *[F.sum(f"c{i}").alias(f"c{i}") for i in exprs]).first()
+        counts[first] = row[f"c{first}"]
+        counts.update({i: row[f"c{i}"] or 0 for i in exprs})
+    elif exprs:
         row = t.agg(*[e.alias(f"c{i}") for i, e in exprs.items()]).first()
         counts.update({i: row[f"c{i}"] for i in exprs})
-    for i, c in enumerate(checks):
-        if c.test == "unique":
-            dup = df.filter(F.col(c.column).isNotNull()).groupBy(c.column).count().filter("count > 1")
-            counts[i] = dup.count()
+    for i in uniques:
+        col = checks[i].column
+        counts[i] = df.filter(F.col(col).isNotNull()).groupBy(col).count().filter("count > 1").count()
     rows = [
         (model_name, c.column, c.test, c.severity, int(counts[i]),
          "pass" if counts[i] == 0 else c.severity)

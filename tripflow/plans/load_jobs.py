@@ -115,22 +115,30 @@ def stage_with_fingerprint(batch: DataFrame) -> DataFrame:
     return batch.select(fp.alias("unique_row_id"), F.col("source_file").alias("filename"), *YELLOW_COLUMNS)
 
 
-def merge_month_files(spark: SparkSession, trips: DataFrame, path: str, passes: int = 2) -> DataFrame:
+def merge_month_files(spark: SparkSession, trips: DataFrame, location: str, passes: int = 2,
+                      buckets: int | None = None) -> DataFrame:
     """Merge each monthly file in name order into the target, ``passes`` times.
 
     A staged row is inserted when its fingerprint is absent from the target
     before its batch; the files are taken one by one so each merge sees the
     rows of earlier files.  A second pass inserts nothing.
+
+    The target is a table bucketed by fingerprint, so each merge shuffles
+    only the arriving month: the anti-join reads the stored buckets in place
+    and the target is never repartitioned, however large it grows.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"trip_merge_target_{uuid.uuid4().hex[:8]}"
     files = [r.source_file for r in trips.select("source_file").distinct().orderBy("source_file").collect()]
     exists = False
     for _ in range(passes):
         for name in files:
             staged = stage_with_fingerprint(trips.filter(F.col("source_file") == name))
-            target = spark.read.parquet(path) if exists else None
-            merge.insert_new(staged, target, "unique_row_id").write.mode("append").parquet(path)
+            target = spark.table(table) if exists else None
+            merge.insert_new(staged, target, "unique_row_id").write.mode("append").format("parquet") \
+                .bucketBy(buckets, "unique_row_id").option("path", location).saveAsTable(table)
             exists = True
-    return spark.read.parquet(path)
+    return spark.table(table)
 
 
 def yellow_month_merge_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.codes import integer_or_null, payment_type_description
+from tripflow.functions.codes import int_column, payment_type_description
 from tripflow.functions.hashing import trip_id
 from tripflow.operators.dedup import keep_first, order_by_remaining
 from tripflow.operators.joins import sized_broadcast
@@ -58,22 +58,22 @@ def stage_taxi_trips(raw: DataFrame, time_prefix: str, street_hail_only: bool =
         trip_type = F.lit(1)
         money["ehail_fee"] = F.lit(0).cast(MONEY)
     else:
-        trip_type = integer_or_null(F.col("trip_type"))
+        trip_type = int_column(trips, "trip_type")
     staged = trips.select(
         trip_id(F.col("VendorID"), F.col(pickup)).alias("tripid"),
-        integer_or_null(F.col("VendorID")).alias("vendorid"),
-        integer_or_null(F.col("RatecodeID")).alias("ratecodeid"),
-        integer_or_null(F.col("PULocationID")).alias("pickup_locationid"),
-        integer_or_null(F.col("DOLocationID")).alias("dropoff_locationid"),
+        int_column(trips, "VendorID").alias("vendorid"),
+        int_column(trips, "RatecodeID").alias("ratecodeid"),
+        int_column(trips, "PULocationID").alias("pickup_locationid"),
+        int_column(trips, "DOLocationID").alias("dropoff_locationid"),
         F.col(pickup).alias("pickup_datetime"),
         F.col(dropoff).alias("dropoff_datetime"),
         F.col("store_and_fwd_flag"),
-        integer_or_null(F.col("passenger_count")).alias("passenger_count"),
+        int_column(trips, "passenger_count").alias("passenger_count"),
         F.col("trip_distance").cast(MONEY).alias("trip_distance"),
         trip_type.cast("int").alias("trip_type"),
         *[money[c].alias(c) for c in AMOUNT_COLUMNS],
-        F.coalesce(integer_or_null(F.col("payment_type")), F.lit(0)).alias("payment_type"),
-        payment_type_description(integer_or_null(F.col("payment_type"))).alias(
+        F.coalesce(int_column(trips, "payment_type"), F.lit(0)).alias("payment_type"),
+        payment_type_description(int_column(trips, "payment_type")).alias(
             "payment_type_description"),
     )
     return staged.limit(limit) if limit is not None else staged
