@@ -16,20 +16,19 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      cluster_cols: Sequence[str] = (), mode: str = "overwrite",
-                      num_partitions: int | None = None) -> None:
+                      cluster_cols: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``partition_cols``, sorted by ``cluster_cols``.
 
-    Range partitioning on the partition columns plus the clustering columns
-    keeps each partition's rows together (few files per partition) while a
-    hot partition value is still split over several tasks by the sampled
-    range bounds, so one busy day cannot land in a single task.  Sorting
-    within the task orders each file by the clustering columns, which gives
-    tight row-group min/max statistics for skipping.
+    A ``rebalance`` on the partition columns puts each partition value's
+    rows together (few files per folder) in one shuffle; with adaptive
+    execution Spark splits a value that holds too many rows over several
+    tasks and merges small ones, so one busy day neither lands in a single
+    task nor leaves many tiny files.  Sorting within each task orders the
+    files by the clustering columns, which gives tight row-group min/max
+    statistics for skipping.
     """
     order = [*partition_cols, *cluster_cols]
-    n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid_out = df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
+    laid_out = df.hint("rebalance", *partition_cols).sortWithinPartitions(*order)
     laid_out.write.mode(mode).partitionBy(*partition_cols).parquet(path)
 
 

@@ -86,13 +86,18 @@ def fhv_route_p90_nth(fhv_facts: DataFrame, year: int, month: int, n: int = 2) -
 
 
 def top_zones_by_revenue(green: DataFrame, zones: DataFrame, day: str, k: int = 3) -> DataFrame:
-    """The k pickup zones with the highest takings on ``day``, ties kept."""
+    """The k pickup zones with the highest takings on ``day``, ties kept.
+
+    Takings are summed per zone id first (partially, before the shuffle);
+    names are attached to the few id totals, and ids sharing a name merge.
+    """
     start = F.lit(day).cast("date")
     trips = green.filter((F.col("lpep_pickup_datetime") >= start.cast("timestamp"))
                          & (F.col("lpep_pickup_datetime") < F.date_add(start, 1).cast("timestamp")))
+    per_id = trips.groupBy("PULocationID").agg(F.sum("total_amount").alias("_sum"))
     z = sized_broadcast(zones.select("LocationID", "Zone"))
-    by_zone = trips.join(z, trips["PULocationID"] == z["LocationID"], "inner").groupBy(
-        F.col("Zone").alias("zone")).agg(F.sum("total_amount").alias("total_amount"))
+    by_zone = per_id.join(z, per_id["PULocationID"] == z["LocationID"], "inner").groupBy(
+        F.col("Zone").alias("zone")).agg(F.sum("_sum").alias("total_amount"))
     ranked = by_zone.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("total_amount"))))
     return ranked.filter(F.col("rank") <= k).select("zone", "total_amount", F.col("rank").cast("int"))
 
@@ -122,10 +127,18 @@ def _route_label(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def route_price_ranking(green: DataFrame, zones: DataFrame) -> DataFrame:
-    """Routes 'pickup / drop-off' ranked by mean total price, densely."""
-    routes = _route_label(green.select("PULocationID", "DOLocationID", "total_amount"), zones)
-    agg = routes.groupBy("route").agg(F.count(F.lit(1)).alias("trips"),
-                                      F.avg("total_amount").alias("avg_total_amount"))
+    """Routes 'pickup / drop-off' ranked by mean total price, densely.
+
+    Trips are counted and summed per id pair first, so the per-trip work is
+    an integer-keyed partial aggregate; labels are built for the id pairs
+    only, and pairs sharing a label merge.
+    """
+    pairs = green.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_sum"),
+        F.count("total_amount").alias("_m"))
+    routes = _route_label(pairs, zones)
+    agg = routes.groupBy("route").agg(F.sum("_n").alias("trips"),
+                                      (F.sum("_sum") / F.sum("_m")).alias("avg_total_amount"))
     return agg.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("avg_total_amount"))).cast("int"))
 
 
