@@ -259,3 +259,105 @@ def test_json_document_records(spark, tmp_path):
     path.write_text('{"products": [{"id": 1, "brand": "A", "price": 2.5}, {"id": 2, "brand": "B", "price": 4.0}]}')
     rows = files.read_json_document(spark, str(path), "products").orderBy("id").collect()
     assert [(r.id, r.brand) for r in rows] == [(1, "A"), (2, "B")]
+
+
+def _split_messages(spark, tmp_path, parts: int):
+    """The sf0.001 messages cut by offset order into ``parts`` files."""
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{data_dir('sf0.001')}/ride_messages.parquet")
+    df = table.to_pandas().sort_values(["timestamp", "partition", "offset"], kind="stable")
+    step = (len(df) + parts - 1) // parts
+    folders = []
+    for i in range(parts):
+        folder = tmp_path / f"arrival{i}"
+        folder.mkdir()
+        chunk = pa_table(df.iloc[i * step:(i + 1) * step], table.schema)
+        pq.write_table(chunk, folder / f"ride_messages-{i}.parquet")
+        folders.append(folder)
+    return folders
+
+
+def pa_table(pdf, schema):
+    import pyarrow as pa
+    return pa.Table.from_pandas(pdf, schema=schema, preserve_index=False)
+
+
+def test_stream_resumes_over_arriving_files(spark, tmp_path):
+    import shutil
+    folders = _split_messages(spark, tmp_path, 2)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    root = run_dir(spark, "t_arrivals")
+    shutil.copy(next(folders[0].glob("*.parquet")), inbox)
+    first = sj.stream_rides_csv_parse(spark, str(inbox), root=root).count()
+    shutil.copy(next(folders[1].glob("*.parquet")), inbox)
+    both = sj.stream_rides_csv_parse(spark, str(inbox), root=root)
+    total = spark.read.parquet(f"{data_dir('sf0.001')}/ride_messages.parquet").filter("topic = 'rides_csv'").count()
+    assert 0 < first < total
+    assert both.count() == total
+    assert both.select("partition", "offset").distinct().count() == total
+    counts = sj.stream_vendor_counts(spark, str(inbox), root=run_dir(spark, "t_counts"), files_per_trigger=1)
+    assert sum(r["count"] for r in counts.collect()) == total
+
+
+def test_lateness_state_carries_across_batches(spark, tmp_path):
+    from compare import assert_same_rows
+    import shutil
+    folders = _split_messages(spark, tmp_path, 3)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for i, f in enumerate(folders):
+        copied = shutil.copy(next(f.glob("*.parquet")), inbox)
+        # The file source takes files oldest first; give them their arrival order.
+        os.utime(copied, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    got = sj.stream_late_window_counts(spark, str(inbox), files_per_trigger=1)
+    assert_same_rows(got, sj.STREAM_LATE_WINDOW_COUNTS_SQL, data_dir("sf0.001"))
+
+
+_GREEN_MSGS = """
+WITH g AS (SELECT partition, "offset", timestamp,
+    try_strptime(json_extract_string(decode(value), '$.lpep_dropoff_datetime'), '%Y-%m-%d %H:%M:%S') AS dropoff,
+    TRY_CAST(TRY_CAST(json_extract_string(decode(value), '$.PULocationID') AS DOUBLE) AS INTEGER) AS pu,
+    TRY_CAST(TRY_CAST(json_extract_string(decode(value), '$.DOLocationID') AS DOUBLE) AS INTEGER) AS do_
+  FROM ride_messages WHERE topic = 'green_trips'),
+o AS (SELECT *, max(dropoff) OVER (ORDER BY timestamp, partition, "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM g WHERE dropoff IS NOT NULL)"""
+
+
+def test_tumbling_counts_within_bounds(spark):
+    from compare import duckdb_rows
+    base = data_dir("sf0.01")
+    sql = _GREEN_MSGS + """
+SELECT time_bucket(INTERVAL 1 MINUTE, dropoff) AS w, pu,
+  count(*) FILTER (WHERE prev IS NULL OR time_bucket(INTERVAL 1 MINUTE, dropoff) + INTERVAL 1 MINUTE
+                   > prev - INTERVAL 1 SECOND) AS lower, count(*) AS upper
+FROM o GROUP BY 1, 2"""
+    _, rows = duckdb_rows(sql, base)
+    bounds = {(w, pu): (lo, up) for w, pu, lo, up in rows}
+    got = {(r.window_start, r.PULocationID): r.num_trips for r in sj.stream_pickup_tumbling_upsert(spark, base).collect()}
+    for key, (lo, up) in bounds.items():
+        if lo > 0:
+            assert key in got and lo <= got[key] <= up
+    assert all(key in bounds for key in got)
+
+
+def test_longest_streak_within_bounds(spark):
+    from compare import duckdb_rows
+    base = data_dir("sf0.01")
+
+    def streaks(where):
+        sql = _GREEN_MSGS + f"""
+, s AS (SELECT pu, do_, dropoff FROM o WHERE pu IS NOT NULL AND do_ IS NOT NULL AND ({where})),
+gaps AS (SELECT *, CASE WHEN lag(dropoff) OVER w IS NULL OR dropoff - lag(dropoff) OVER w > INTERVAL 5 MINUTE
+    THEN 1 ELSE 0 END AS new FROM s WINDOW w AS (PARTITION BY pu, do_ ORDER BY dropoff)),
+n AS (SELECT *, sum(new) OVER (PARTITION BY pu, do_ ORDER BY dropoff ROWS UNBOUNDED PRECEDING) AS sid FROM gaps),
+c AS (SELECT pu, do_, sid, count(*) AS k FROM n GROUP BY 1, 2, 3)
+SELECT pu, do_, max(k) FROM c GROUP BY 1, 2"""
+        return {(a, b): k for a, b, k in duckdb_rows(sql, base)[1]}
+
+    lower = streaks("prev IS NULL OR dropoff >= prev - INTERVAL 5 SECOND")
+    upper = streaks("true")
+    got = {(r.PULocationID, r.DOLocationID): r.longest_streak for r in sj.stream_longest_streak(spark, base).collect()}
+    for key, lo in lower.items():
+        assert lo <= got[key] <= upper[key]
+    assert all(key in upper for key in got)

@@ -19,8 +19,8 @@ from tripflow.streaming.sinks import KeyedUpsertSink, SnapshotSink, drain
 from tripflow.streaming.stateful import key_changelog, mark_late_by_partition
 
 
-def _source(spark: SparkSession, base_dir: str) -> DataFrame:
-    return msg.read_message_files(spark, base_dir)
+def _source(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    return msg.read_message_files(spark, base_dir, files_per_trigger=files_per_trigger)
 
 
 def stream_rides_csv_parse(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -32,10 +32,11 @@ def stream_rides_csv_parse(spark: SparkSession, base_dir: str, root: str | None
     return spark.read.parquet(f"{root}/rides")
 
 
-def stream_vendor_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_vendor_counts(spark: SparkSession, base_dir: str, root: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Running count per vendor, updated counts upserted per trigger."""
-    root = run_dir(spark, "vendor_counts")
-    parsed = msg.parse_csv_rides(msg.topic(_source(spark, base_dir), "rides_csv"))
+    root = root or run_dir(spark, "vendor_counts")
+    parsed = msg.parse_csv_rides(msg.topic(_source(spark, base_dir, files_per_trigger), "rides_csv"))
     counts = parsed.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("count"))
     sink = KeyedUpsertSink(f"{root}/counts", ["vendor_id"])
     drain(counts.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
@@ -282,10 +283,12 @@ def windowed_counts_with_lateness(spark: SparkSession, messages: DataFrame, root
     return counts, dropped
 
 
-def stream_late_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_late_window_counts(spark: SparkSession, base_dir: str, root: str | None = None,
+                              files_per_trigger: int | None = None) -> DataFrame:
     """Counts per key in 10-second windows, accepting updates 5 seconds late."""
-    root = run_dir(spark, "late_windows")
-    counts, _ = windowed_counts_with_lateness(spark, msg.topic(_source(spark, base_dir), "rides"), root, 10, 5)
+    root = root or run_dir(spark, "late_windows")
+    counts, _ = windowed_counts_with_lateness(
+        spark, msg.topic(_source(spark, base_dir, files_per_trigger), "rides"), root, 10, 5)
     return counts
 
 

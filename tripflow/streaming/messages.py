@@ -33,7 +33,7 @@ CSV_RIDE_FIELDS = ["vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime",
                    "trip_distance", "payment_type", "total_amount"]
 
 
-def read_message_files(spark: SparkSession, folder: str, file_glob: str = "ride_messages.parquet",
+def read_message_files(spark: SparkSession, folder: str, file_glob: str = "ride_messages*.parquet",
                        files_per_trigger: int | None = None) -> DataFrame:
     """A stream of envelope rows from Parquet files in ``folder``."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
