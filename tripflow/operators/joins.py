@@ -47,16 +47,26 @@ def not_in(value: Column, has_null_key: Column, matched: Column) -> Column:
 
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                  left_time: str, right_time: str, within: str, extra: Column | None = None) -> DataFrame:
-    """Inner-join rows with equal keys whose times are at most ``within`` apart.
+                  left_time: str, right_time: str, within_seconds: int,
+                  extra: Column | None = None) -> DataFrame:
+    """Inner-join rows with equal keys whose times are at most ``within_seconds`` apart.
 
-    The same expression serves batch tables and streams: on streams, with
-    watermarks on both time columns, the time bound lets Spark drop join
-    state that can no longer match.
+    Times are cut into buckets as wide as the tolerance; each left row is
+    copied into its own and the two adjacent buckets, and the join is an
+    equi-join on (key, bucket) plus the exact time range.  A matching pair
+    meets in exactly one bucket, and a busy key is spread over its buckets
+    instead of landing in one task.  The same expression serves batch tables
+    and streams: with watermarks on both time columns, the time bound lets
+    Spark drop join state that can no longer match.
     """
-    cond = ((F.col(left_key) == F.col(right_key))
-            & (F.col(right_time) >= F.col(left_time) - F.expr(f"INTERVAL {within}"))
-            & (F.col(right_time) <= F.col(left_time) + F.expr(f"INTERVAL {within}")))
+    width = int(within_seconds)
+    bucket = (F.floor(F.unix_seconds(F.col(left_time)) / width)).cast("bigint")
+    lcopies = left.withColumn("_bucket", F.explode(F.array(bucket - 1, bucket, bucket + 1)))
+    rbucketed = right.withColumn("_rbucket", F.floor(F.unix_seconds(F.col(right_time)) / width).cast("bigint"))
+    span = F.expr(f"INTERVAL {width} SECONDS")
+    cond = ((F.col(left_key) == F.col(right_key)) & (F.col("_bucket") == F.col("_rbucket"))
+            & (F.col(right_time) >= F.col(left_time) - span)
+            & (F.col(right_time) <= F.col(left_time) + span))
     if extra is not None:
         cond = cond & extra
-    return left.join(right, cond, "inner")
+    return lcopies.join(rbucketed, cond, "inner").drop("_bucket", "_rbucket")

@@ -194,7 +194,7 @@ def stream_rides_pickup_join(spark: SparkSession, base_dir: str, tolerance_secon
         "PULocationID", "pickupTime").withWatermark("pickup_ts", "25 minutes")
     close = F.abs(F.unix_seconds("pickupTime") - F.unix_seconds("lastDropoffTime")) < tolerance_seconds
     pairs = interval_join(rides, pickups, "zone_key", "pickup_key", "ride_ts", "pickup_ts",
-                          "20 MINUTES", close).select(
+                          20 * 60, close).select(
         "ride_partition", "ride_offset", "pickup_partition", "pickup_offset", "zone_key", "VendorID",
         "PULocationID", "pickupTime", "lastDropoffTime")
     drain(pairs.writeStream.format("parquet").option("path", f"{root}/pairs").outputMode("append"),
