@@ -178,3 +178,12 @@ def zone_trip_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.daily_revenue_trend(TripTables(spark, base_dir).fact_trips)
+
+
+def dispatch_base_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rp.dispatch_base_frequency(TripTables(spark, base_dir).fhv)
+
+
+def recent_daily_trips(spark: SparkSession, base_dir: str, as_of: str = "2023-12-31",
+                       days: int = 7) -> DataFrame:
+    return rp.recent_daily_trips(TripTables(spark, base_dir).fact_trips, as_of, days)

@@ -369,6 +369,25 @@ def daily_revenue_trend(facts: DataFrame) -> DataFrame:
     )
 
 
+def dispatch_base_frequency(fhv: DataFrame) -> DataFrame:
+    """FHV trips per dispatching base (as stored), densely ranked, most first."""
+    counts = fhv.groupBy("dispatching_base_num").agg(F.count(F.lit(1)).alias("trips"))
+    return counts.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("trips"))).cast("int"))
+
+
+def recent_daily_trips(facts: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Trips per service and pickup date over the ``days`` days up to ``as_of``.
+
+    The window is [as_of - (days - 1), as_of] in calendar days; the bounds are
+    turned into a pickup-time range so the filter reaches the scan.
+    """
+    end = F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp")
+    start = F.date_sub(F.lit(as_of).cast("date"), days - 1).cast("timestamp")
+    recent = facts.filter((F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < end))
+    return recent.groupBy("service_type", F.to_date("pickup_datetime").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast("decimal(28,2)").alias("revenue"))
+
+
 # DuckDB statements of the same reports over the raw tables.
 
 _FACTS = f"f AS ({wh.FACT_TRIPS_SQL})"
@@ -560,3 +579,14 @@ SELECT service_type, pickup_date, revenue,
   avg(CAST(revenue AS DOUBLE)) OVER (PARTITION BY service_type ORDER BY pickup_date
     RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS moving_avg_7d
 FROM d"""
+
+DISPATCH_BASE_FREQUENCY_SQL = """
+WITH c AS (SELECT dispatching_base_num, count(*) AS trips FROM fhv_trips GROUP BY 1)
+SELECT *, CAST(dense_rank() OVER (ORDER BY trips DESC) AS INTEGER) AS rank FROM c"""
+
+RECENT_DAILY_TRIPS_SQL = f"""
+WITH {_FACTS}
+SELECT service_type, CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
+  CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue
+FROM f WHERE pickup_datetime >= TIMESTAMP '2023-12-25' AND pickup_datetime < TIMESTAMP '2024-01-01'
+GROUP BY 1, 2"""
