@@ -191,8 +191,31 @@ def tune(features: DataFrame, trials=TUNING_TRIALS, parallelism: int = 2) -> tup
 
 # Jobs: each reads the yellow trips under ``base_dir``.
 
-def model_path(spark: SparkSession, name: str = "tip_model") -> str:
-    return f"{checkpoint_root(spark)}/models/{name}"
+def _registry(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/models/registry"
+
+
+def save_model(spark: SparkSession, model: PipelineModel, name: str) -> str:
+    """Save ``model`` to a new folder and record it as the newest ``name``.
+
+    The registry is an append-only table of (name, path, saved_at); earlier
+    versions stay where they were saved.
+    """
+    path = f"{run_dir(spark, 'models')}/{name}"
+    model.write().save(path)
+    spark.createDataFrame([(name, path)], "name string, path string") \
+        .withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(_registry(spark))
+    return path
+
+
+def model_path(spark: SparkSession, name: str = "tip_model") -> str | None:
+    """Path of the newest saved version of ``name``, or None."""
+    try:
+        versions = spark.read.parquet(_registry(spark)).filter(F.col("name") == name)
+    except Exception:
+        return None
+    newest = versions.orderBy(F.desc("saved_at")).select("path").first()
+    return newest.path if newest else None
 
 
 def _features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,16 +258,14 @@ def tip_feature_info(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_and_store(spark: SparkSession, base_dir: str) -> PipelineModel:
     model = train(_features(spark, base_dir))
-    model.write().overwrite().save(model_path(spark))
+    save_model(spark, model, "tip_model")
     return model
 
 
 def stored_or_trained(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The stored tip model, trained and stored first when there is none."""
-    try:
-        return PipelineModel.load(model_path(spark))
-    except Exception:
-        return train_and_store(spark, base_dir)
+    """The newest stored tip model, trained and stored first when there is none."""
+    path = model_path(spark)
+    return PipelineModel.load(path) if path else train_and_store(spark, base_dir)
 
 
 def tip_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,7 +289,7 @@ def tip_model_explain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tip_model_tune(spark: SparkSession, base_dir: str) -> DataFrame:
     report, best = tune(_features(spark, base_dir))
-    best.write().overwrite().save(model_path(spark, "tip_model_tuned"))
+    save_model(spark, best, "tip_model_tuned")
     return report
 
 
@@ -294,7 +315,7 @@ def tip_model_export_score(spark: SparkSession, base_dir: str,
     """
     model = stored_or_trained(spark, base_dir)
     root = run_dir(spark, "tip_model_export")
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     month = feature_table(TripTables(spark, base_dir).yellow.filter(F.col("source_file") == source_file))
     month.select(F.to_json(F.struct(*FEATURES)).alias("value")).write.mode("overwrite").text(f"{root}/instances")
     return score_json_instances(spark.newSession(), f"{root}/instances", f"{root}/model")

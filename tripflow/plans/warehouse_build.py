@@ -22,13 +22,23 @@ from tripflow.sources.files import file_month_text
 MAX_TOUCHED_MONTHS = 10_000
 
 
+def _store(df: DataFrame, name: str, root: str) -> None:
+    """Store ``df`` as catalog table ``name`` with its files under this run's ``root``.
+
+    Replacing an earlier run's table only repoints the catalog entry; the
+    earlier files stay where they are.
+    """
+    df.write.mode("overwrite").option("path", f"{root}/{name.replace('.', '/')}").saveAsTable(name)
+
+
 def build_warehouse_models(spark: SparkSession, base_dir: str, root: str | None = None,
                            stop_on_error: bool = False) -> DataFrame:
     """Store seed, staging views, core tables and the mart; then run the tests.
 
     Staging models are views in Spark's schema for shared views
-    (``global_temp``), core models tables in a ``core`` schema located under
-    ``root``.  With ``stop_on_error`` a failed error-severity test raises.
+    (``global_temp``), core models tables in a ``core`` schema, the zone seed
+    in a ``seed`` schema; table files live under this run's folder.  With
+    ``stop_on_error`` a failed error-severity test raises.
     """
     root = root or run_dir(spark, "warehouse")
     t = TripTables(spark, base_dir)
@@ -36,7 +46,7 @@ def build_warehouse_models(spark: SparkSession, base_dir: str, root: str | None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{root}/{schema}'")
     built = []
 
-    t.zones.write.mode("overwrite").saveAsTable("seed.taxi_zone_lookup")
+    _store(t.zones, "seed.taxi_zone_lookup", root)
     zones = spark.table("seed.taxi_zone_lookup")
     built.append(("taxi_zone_lookup", "seed", "table", "seed.taxi_zone_lookup"))
 
@@ -45,19 +55,19 @@ def build_warehouse_models(spark: SparkSession, base_dir: str, root: str | None
     built.append(("stg_green_tripdata", "staging", "view", "global_temp.stg_green_tripdata"))
     built.append(("stg_yellow_tripdata", "staging", "view", "global_temp.stg_yellow_tripdata"))
 
-    wh.dim_zones(zones).write.mode("overwrite").saveAsTable("core.dim_zones")
+    _store(wh.dim_zones(zones), "core.dim_zones", root)
     built.append(("dim_zones", "core", "table", "core.dim_zones"))
-    wh.fact_trips(spark.table("global_temp.stg_green_tripdata"), spark.table("global_temp.stg_yellow_tripdata"),
-                  spark.table("core.dim_zones")).write.mode("overwrite").saveAsTable("core.fact_trips")
+    _store(wh.fact_trips(spark.table("global_temp.stg_green_tripdata"),
+                         spark.table("global_temp.stg_yellow_tripdata"), spark.table("core.dim_zones")),
+           "core.fact_trips", root)
     built.append(("fact_trips", "core", "table", "core.fact_trips"))
-    wh.monthly_zone_revenue(spark.table("core.fact_trips")).write.mode("overwrite") \
-        .saveAsTable("core.dm_monthly_zone_revenue")
+    _store(wh.monthly_zone_revenue(spark.table("core.fact_trips")), "core.dm_monthly_zone_revenue", root)
     built.append(("dm_monthly_zone_revenue", "core", "table", "core.dm_monthly_zone_revenue"))
 
     report = staging_test_report(spark.table("global_temp.stg_green_tripdata"),
                                  spark.table("global_temp.stg_yellow_tripdata"),
                                  spark.table("core.dim_zones"), zones)
-    report.write.mode("overwrite").saveAsTable("core.data_test_results")
+    _store(report, "core.data_test_results", root)
     if stop_on_error:
         enforce(spark.table("core.data_test_results"))
 
