@@ -42,6 +42,22 @@ def read_message_files(spark: SparkSession, folder: str, file_glob: str = "ride_
     return reader.parquet(folder)
 
 
+def read_kafka_topics(spark: SparkSession, servers: str, topics: Sequence[str],
+                      starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A stream of envelope rows from Kafka topics (needs Spark's Kafka module).
+
+    Kafka delivers the same columns the file source reads: key, value,
+    topic, partition, offset, timestamp, timestampType.
+    ``max_offsets_per_trigger`` bounds each micro-batch, which bounds the
+    rows a stateful operator holds for one key or partition at a time.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(*[f.name for f in MESSAGE_SCHEMA.fields])
+
+
 def topic(messages: DataFrame, name: str) -> DataFrame:
     return messages.filter(F.col("topic") == name)
 
