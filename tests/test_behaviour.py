@@ -361,3 +361,17 @@ SELECT pu, do_, max(k) FROM c GROUP BY 1, 2"""
     for key, lo in lower.items():
         assert lo <= got[key] <= upper[key]
     assert all(key in upper for key in got)
+
+
+def test_merging_a_pass_at_once_equals_file_by_file(spark):
+    base = data_dir("odd")
+    yellow = spark.read.parquet(f"{base}/yellow_trips.parquet")
+    at_once = lj.merge_month_files(spark, yellow, f"{run_dir(spark, 't_once')}/t", passes=1)
+    loc = f"{run_dir(spark, 't_each')}/t"
+    table = "t_each_" + os.path.basename(os.path.dirname(loc)).replace("-", "_")
+    files = [r.source_file for r in yellow.select("source_file").distinct().orderBy("source_file").collect()]
+    for name in files:
+        lj.merge_month_file(spark, yellow.filter(F.col("source_file") == name), table, loc, 8)
+    one_by_one = spark.table(table)
+    assert at_once.count() == one_by_one.count()
+    assert at_once.exceptAll(one_by_one).count() == 0

@@ -115,29 +115,39 @@ def stage_with_fingerprint(batch: DataFrame) -> DataFrame:
     return batch.select(fp.alias("unique_row_id"), F.col("source_file").alias("filename"), *YELLOW_COLUMNS)
 
 
+def _append_bucketed(df: DataFrame, table: str, location: str, buckets: int) -> None:
+    df.write.mode("append").format("parquet").bucketBy(buckets, "unique_row_id") \
+        .option("path", location).saveAsTable(table)
+
+
+def merge_month_file(spark: SparkSession, batch: DataFrame, table: str, location: str,
+                     buckets: int) -> None:
+    """Merge one arriving monthly file into the target table by fingerprint."""
+    target = spark.table(table) if spark.catalog.tableExists(table) else None
+    _append_bucketed(merge.insert_new(stage_with_fingerprint(batch), target, "unique_row_id"),
+                     table, location, buckets)
+
+
 def merge_month_files(spark: SparkSession, trips: DataFrame, location: str, passes: int = 2,
                       buckets: int | None = None) -> DataFrame:
-    """Merge each monthly file in name order into the target, ``passes`` times.
+    """Merge every monthly file, in file-name order, into the target, ``passes`` times.
 
     A staged row is inserted when its fingerprint is absent from the target
-    before its batch; the files are taken one by one so each merge sees the
-    rows of earlier files.  A second pass inserts nothing.
+    before its file is merged, so each pass gives what merging the files one
+    by one gives; it is computed for all files of a pass at once
+    (``merge.insert_new_in_order``).  A second pass inserts nothing.
 
-    The target is a table bucketed by fingerprint, so each merge shuffles
-    only the arriving month: the anti-join reads the stored buckets in place
-    and the target is never repartitioned, however large it grows.
+    The target is a table bucketed by fingerprint, so a merge shuffles only
+    the staged rows: the target's fingerprints are read bucket by bucket in
+    place and the target is never repartitioned, however large it grows.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"trip_merge_target_{uuid.uuid4().hex[:8]}"
-    files = [r.source_file for r in trips.select("source_file").distinct().orderBy("source_file").collect()]
-    exists = False
+    staged = stage_with_fingerprint(trips)
     for _ in range(passes):
-        for name in files:
-            staged = stage_with_fingerprint(trips.filter(F.col("source_file") == name))
-            target = spark.table(table) if exists else None
-            merge.insert_new(staged, target, "unique_row_id").write.mode("append").format("parquet") \
-                .bucketBy(buckets, "unique_row_id").option("path", location).saveAsTable(table)
-            exists = True
+        target = spark.table(table) if spark.catalog.tableExists(table) else None
+        _append_bucketed(merge.insert_new_in_order(staged, target, "unique_row_id", "filename"),
+                         table, location, buckets)
     return spark.table(table)
 
 
