@@ -21,16 +21,6 @@ def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     return dim
 
 
-def zone_lookup(zones: DataFrame, role: str, id_col: str = "locationid",
-                borough_col: str = "borough", zone_col: str = "zone") -> DataFrame:
-    """The zone dimension renamed for one role of a trip, such as 'pickup'."""
-    return zones.select(
-        F.col(id_col).alias(f"_{role}_zone_id"),
-        F.col(borough_col).alias(f"{role}_borough"),
-        F.col(zone_col).alias(f"{role}_zone"),
-    )
-
-
 def not_in(value: Column, has_null_key: Column, matched: Column) -> Column:
     """Three-valued ``value NOT IN (keys)`` from a left-join match flag.
 

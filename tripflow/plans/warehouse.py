@@ -32,12 +32,6 @@ AMOUNT_COLUMNS = [
     "total_amount",
 ]
 
-STAGED_COLUMNS = [
-    "tripid", "vendorid", "ratecodeid", "pickup_locationid", "dropoff_locationid",
-    "pickup_datetime", "dropoff_datetime", "store_and_fwd_flag", "passenger_count",
-    "trip_distance", "trip_type", *AMOUNT_COLUMNS, "payment_type", "payment_type_description",
-]
-
 
 def stage_taxi_trips(raw: DataFrame, time_prefix: str, street_hail_only: bool = False,
                      limit: int | None = None) -> DataFrame:
