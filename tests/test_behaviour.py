@@ -375,3 +375,23 @@ def test_merging_a_pass_at_once_equals_file_by_file(spark):
     one_by_one = spark.table(table)
     assert at_once.count() == one_by_one.count()
     assert at_once.exceptAll(one_by_one).count() == 0
+
+
+def test_published_messages_parse_back_to_the_rows(spark):
+    base = data_dir("odd")
+    published = sj.stream_publish_trips(spark, base)
+    yellow = spark.read.parquet(f"{base}/yellow_trips.parquet").filter(
+        F.col("source_file") == "yellow_tripdata_2023-01.csv.gz").drop("source_file")
+    schema = ", ".join(f"{f.name} string" if f.name in ("VendorID", "payment_type", "tpep_pickup_datetime",
+                                                         "tpep_dropoff_datetime") else f"{f.name} {f.dataType.simpleString()}"
+                       for f in yellow.schema.fields)
+    parsed = published.select("key", F.from_json("value", schema).alias("v")).select("key", "v.*")
+    expected = yellow.select(
+        F.col("DOLocationID").cast("string").alias("key"),
+        *[F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) if c.endswith("datetime")
+          else F.col(c).cast("string").alias(c) if c in ("VendorID", "payment_type") else F.col(c)
+          for c in yellow.columns])
+    assert parsed.count() == expected.count()
+    assert parsed.exceptAll(expected).count() == 0
+    nulls = published.filter(F.col("value").contains('"passenger_count":null')).count()
+    assert nulls == yellow.filter(F.col("passenger_count").isNull()).count()
