@@ -395,3 +395,19 @@ def test_published_messages_parse_back_to_the_rows(spark):
     assert parsed.exceptAll(expected).count() == 0
     nulls = published.filter(F.col("value").contains('"passenger_count":null')).count()
     assert nulls == yellow.filter(F.col("passenger_count").isNull()).count()
+
+
+def test_paged_feed_source_reads_up_to_the_first_empty_page(spark, tmp_path):
+    from tripflow.sources.paged import page_report, read_paged_feed
+    # Made-up feed pages: 1, 2, 4 and 5 exist, 3 is empty, so 4 and 5 lie past the end.
+    pages = {1: ['{"id": 1}', '{"id": 2}'], 2: ['{"id": 3}', "", '{"id": 4}'], 3: [],
+             4: ['{"id": 5}'], 5: ['{"id": 6}']}
+    for n, lines in pages.items():
+        (tmp_path / f"page-{n}.jsonl").write_text("\n".join(lines))
+    template = f"file://{tmp_path}/page-{{page}}.jsonl"
+    for readers in (1, 2, 3):
+        records = read_paged_feed(spark, template, readers=readers)
+        got = sorted((r.page, r.records) for r in page_report(records).collect())
+        assert got == [(1, 2), (2, 2)]
+        ids = sorted(r.id for r in records.select(F.from_json("record", "id int").alias("j")).select("j.id").collect())
+        assert ids == [1, 2, 3, 4]
