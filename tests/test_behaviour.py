@@ -411,3 +411,16 @@ def test_paged_feed_source_reads_up_to_the_first_empty_page(spark, tmp_path):
         assert got == [(1, 2), (2, 2)]
         ids = sorted(r.id for r in records.select(F.from_json("record", "id int").alias("j")).select("j.id").collect())
         assert ids == [1, 2, 3, 4]
+
+
+def test_sql_over_views_matches_dataframe_report(spark):
+    from decimal import Decimal
+    from tripflow.plans.sql_views import BOROUGH_TAKINGS_SQL, run_sql
+    facts = rj.TripTables(spark, data_dir("sf0.01")).fact_trips
+    via_sql = run_sql(spark, {"fact_trips": facts}, BOROUGH_TAKINGS_SQL, service="Green",
+                      day="2022-09-18", threshold=Decimal("100.00"))
+    via_df = rp.borough_takings_over_threshold(facts, "2022-09-18", 100.0)
+    assert sorted(via_sql.collect()) == sorted(via_df.collect())
+    low = run_sql(spark, {"fact_trips": facts}, BOROUGH_TAKINGS_SQL, service="Green",
+                  day="2022-09-18", threshold=Decimal("0"))
+    assert low.count() >= via_sql.count()
