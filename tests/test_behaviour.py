@@ -424,3 +424,17 @@ def test_sql_over_views_matches_dataframe_report(spark):
     low = run_sql(spark, {"fact_trips": facts}, BOROUGH_TAKINGS_SQL, service="Green",
                   day="2022-09-18", threshold=Decimal("0"))
     assert low.count() >= via_sql.count()
+
+
+def test_upsert_sink_snapshots_keep_the_latest_rows(spark):
+    from tripflow.streaming.sinks import KeyedUpsertSink
+    # Made-up running counts per key, as successive micro-batches emit them.
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1), ("b", 2)], [("a", 3)], [("d", 1)]]
+    results = []
+    for every in (0, 1, 2):
+        sink = KeyedUpsertSink(f"{run_dir(spark, 't_sink')}/counts", ["key"], snapshot_every=every)
+        for i, rows in enumerate(batches):
+            sink(spark.createDataFrame(rows, "key string, count long"), i)
+        results.append(sorted((r.key, r["count"]) for r in sink.current(spark).collect()))
+    assert results[0] == [("a", 3), ("b", 2), ("c", 1), ("d", 1)]
+    assert results[1] == results[0] and results[2] == results[0]

@@ -40,19 +40,41 @@ class KeyedUpsertSink:
     """Upserts each micro-batch's changed rows into a table keyed by ``keys``.
 
     Batches land in ``path/_batch=<id>``; the current table holds, per key,
-    the row of the newest batch.
+    the row of the newest batch.  Every ``snapshot_every`` batches the
+    current table is also written to ``path_snapshots/upto=<id>``, so
+    reading it takes the newest snapshot plus the batches after it instead
+    of every batch since the stream began.
     """
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], snapshot_every: int = 100):
         self.path = path
         self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}_snapshots"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self._current_with_batch(batch.sparkSession).write.mode("overwrite") \
+                .parquet(f"{self.snapshots}/upto={batch_id}")
+
+    def _current_with_batch(self, spark: SparkSession) -> DataFrame:
+        deltas = spark.read.parquet(self.path)
+        try:
+            snaps = spark.read.parquet(self.snapshots)
+            upto = snaps.select(F.max("upto")).scalar()
+        except Exception:
+            upto = None
+        if upto is not None:
+            base = snaps.filter(F.col("upto") == upto).drop("upto").withColumn(BATCH_COL, F.lit(upto))
+            deltas = base.unionByName(deltas.filter(F.col(BATCH_COL) > upto))
+        return latest_per_keys(deltas, self.keys, BATCH_COL)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.parquet(self.path)
-        return latest_per_keys(stored, self.keys, BATCH_COL).drop(BATCH_COL)
+        return self._current_with_batch(spark).drop(BATCH_COL)
 
 
 class SnapshotSink:
