@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import contamination, simhash, substrings
+from tripflow.llm import contamination, licenses, sentencepiece, simhash, substrings, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near duplicates it is in."""
     return simhash.near_duplicate_report(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return urls.filter_urls(_table(spark, folder, "pages"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return sentencepiece.encoded_documents(_table(spark, folder, "documents"))
