@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import contamination, licenses, sentencepiece, simhash, substrings, urls
+from tripflow.llm import contamination, licenses, quality, sentencepiece, simhash, substrings, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     return sentencepiece.encoded_documents(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether it is accepted."""
+    return quality.quality_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
