@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import contamination, licenses, quality, sentencepiece, simhash, substrings, urls
+from tripflow.llm import contamination, licenses, quality, scoring, sentencepiece, simhash, substrings, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether it is accepted."""
     return quality.quality_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under models of six sevenths of the documents."""
+    return scoring.held_out_scores(_table(spark, folder, "documents"))

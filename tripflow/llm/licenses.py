@@ -43,18 +43,6 @@ TEMPLATES = {
 }
 
 
-def _word_counts(wanted: np.ndarray):
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(wanted), np.int64)
-        for batch in wd.pieces(batches):
-            codes = wd.Words(batch["text"], wd.ALPHANUMERIC, lower=True).hashes()
-            at = np.searchsorted(wanted, codes).clip(max=len(wanted) - 1)
-            total += np.bincount(at[wanted[at] == codes], minlength=len(wanted))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(wanted))), pa.array(total)], ["word", "n"])
-
-    return counts
-
-
 class Templates:
     """Templates as sets of word numbers, counted from the corpus's rarest word."""
 
@@ -62,7 +50,7 @@ class Templates:
         sets = [wd.hash_words(sorted(set(t.split()))) for t in templates]
         wanted = np.unique(np.concatenate(sets))
         # As many rows as the templates have different words.
-        counts = docs.select("text").mapInArrow(_word_counts(wanted), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+        counts = docs.select("text").mapInArrow(wd.count_words(wanted, wd.ALPHANUMERIC), "word long, n long").filter("word >= 0").groupBy("word").agg(F.sum("n").alias("n")).collect()
         seen = np.zeros(len(wanted), np.int64)
         for row in counts:
             seen[row["word"]] = row["n"]

@@ -30,15 +30,6 @@ WINDOW = 20
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 in the narrowest width that holds them all."""
-    return values.astype(np.min_scalar_type(int(values.max()))).tobytes()
-
-
-def _unpack(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // n}").astype(np.int64)
-
-
 def _starts_later(h: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Which windows have the hash of a window that starts earlier."""
     order = np.argsort(h)
@@ -75,9 +66,9 @@ def _window_blocks(size: int, buckets: int) -> Callable:
                 "bucket": pa.array([bucket[p[0]] for p in parts], pa.int32()),
                 "n": pa.array([len(p) for p in parts], pa.int32()),
                 "base": pa.array([doc[p[0]] for p in parts], pa.int64()),
-                "doc": pa.array([_pack(np.diff(doc[p], prepend=doc[p[0]])) for p in parts], pa.binary()),
-                "start": pa.array([_pack(start[p]) for p in parts], pa.binary()),
-                "hash": pa.array([b"" if late[p[0]] else h[p].view(np.uint8).reshape(-1, 8)[:, :7].tobytes() for p in parts], pa.binary()),
+                "doc": pa.array([wd.pack(np.diff(doc[p], prepend=doc[p[0]])) for p in parts], pa.binary()),
+                "start": pa.array([wd.pack(start[p]) for p in parts], pa.binary()),
+                "hash": pa.array([b"" if late[p[0]] else wd.pack_hashes(h[p]) for p in parts], pa.binary()),
             })
 
     return blocks
@@ -88,12 +79,9 @@ def _repeats_of_bucket(blocks: pa.Table) -> pa.Table:
     docs, starts, hashes, known = [], [], [], []
     for block in blocks.to_pylist():
         n = block["n"]
-        docs.append(block["base"] + np.cumsum(_unpack(block["doc"], n)))
-        starts.append(_unpack(block["start"], n))
-        h = np.zeros((n, 8), np.uint8)
-        if block["hash"]:
-            h[:, :7] = np.frombuffer(block["hash"], np.uint8).reshape(n, 7)
-        hashes.append(h.view(np.uint64).ravel())
+        docs.append(block["base"] + np.cumsum(wd.unpack(block["doc"], n)))
+        starts.append(wd.unpack(block["start"], n))
+        hashes.append(wd.unpack_hashes(block["hash"]) if block["hash"] else np.zeros(n, np.uint64))
         known.append(np.full(n, not block["hash"]))
     doc, start, h, late = map(np.concatenate, (docs, starts, hashes, known))
     late[~late] = _starts_later(h[~late], doc[~late], start[~late])
@@ -104,7 +92,7 @@ def _repeats_of_bucket(blocks: pa.Table) -> pa.Table:
     return pa.table({
         "doc_id": pa.array([doc[p[0]] for p in parts], pa.int64()),
         "n": pa.array([len(p) for p in parts], pa.int32()),
-        "starts": pa.array([_pack(start[p]) for p in parts], pa.binary()),
+        "starts": pa.array([wd.pack(start[p]) for p in parts], pa.binary()),
     })
 
 
@@ -128,7 +116,7 @@ def _kept(text: bytes, repeats: list[dict], size: int, joined: bool) -> tuple[by
         words = text.split()
         return b" ".join(words) if joined else text, len(words), 0
     spans = [m.span() for m in _WORD.finditer(text)]
-    starts = np.concatenate([_unpack(r["starts"], r["n"]) for r in repeats])
+    starts = np.concatenate([wd.unpack(r["starts"], r["n"]) for r in repeats])
     edges = np.bincount(starts, minlength=len(spans) + 1) - np.bincount(starts + size, minlength=len(spans) + 1)
     gone = np.cumsum(edges)[:-1] > 0
     if joined:

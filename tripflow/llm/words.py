@@ -6,7 +6,7 @@ UTF-8 bytes without decoding: bytes of longer characters never equal one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -84,6 +84,26 @@ def rolling(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nda
     return mixed((sums[stops] - sums[starts]) * down[starts])
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 in the narrowest width that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max()))).tobytes()
+
+
+def unpack(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // n}").astype(np.int64)
+
+
+def pack_hashes(h: np.ndarray) -> bytes:
+    """The lower 56 bits of each hash."""
+    return h.view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+
+
+def unpack_hashes(data: bytes) -> np.ndarray:
+    h = np.zeros((len(data) // 7, 8), np.uint8)
+    h[:, :7] = np.frombuffer(data, np.uint8).reshape(-1, 7)
+    return h.view(np.uint64).ravel()
+
+
 class Words:
     """Words of a column of texts.
 
@@ -130,3 +150,22 @@ def hash_words(words: list[str]) -> np.ndarray:
     """Hashes equal to those of the same words in texts."""
     found = Words(pa.array(words, pa.string()), np.ones(256, bool), lower=False)
     return found.hashes()
+
+
+def count_words(wanted: np.ndarray, belongs: np.ndarray) -> Callable:
+    """For ``mapInArrow``: how often each of the sorted hashes occurs, by its number.
+
+    The number -1 has the count of all words.
+    """
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(wanted) + 1, np.int64)
+        for batch in pieces(batches):
+            codes = Words(batch["text"], belongs, lower=True).hashes()
+            total[0] += len(codes)
+            if len(wanted):
+                at = np.searchsorted(wanted, codes).clip(max=len(wanted) - 1)
+                total[1:] += np.bincount(at[wanted[at] == codes], minlength=len(wanted))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(wanted))), pa.array(total)], ["word", "n"])
+
+    return counts
