@@ -74,49 +74,52 @@ def _window_blocks(size: int, buckets: int) -> Callable:
     return blocks
 
 
-def _repeats_of_bucket(blocks: pa.Table) -> pa.Table:
-    """The starts of repeated windows, by document."""
-    docs, starts, hashes, known = [], [], [], []
-    for block in blocks.to_pylist():
-        n = block["n"]
-        docs.append(block["base"] + np.cumsum(wd.unpack(block["doc"], n)))
-        starts.append(wd.unpack(block["start"], n))
-        hashes.append(wd.unpack_hashes(block["hash"]) if block["hash"] else np.zeros(n, np.uint64))
-        known.append(np.full(n, not block["hash"]))
-    doc, start, h, late = map(np.concatenate, (docs, starts, hashes, known))
-    late[~late] = _starts_later(h[~late], doc[~late], start[~late])
-    doc, start = doc[late], start[late]
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order]
-    parts = np.split(np.arange(len(doc)), np.flatnonzero(np.diff(doc)) + 1) if len(doc) else []
-    return pa.table({
-        "doc_id": pa.array([doc[p[0]] for p in parts], pa.int64()),
-        "n": pa.array([len(p) for p in parts], pa.int32()),
-        "starts": pa.array([wd.pack(start[p]) for p in parts], pa.binary()),
-    })
-
-
-def repeated_windows(docs: DataFrame, size: int = WINDOW, buckets: int | None = None) -> DataFrame:
+def _repeats_of_bucket(parts: int) -> Callable:
+    def repeats(blocks: pa.Table) -> pa.Table:
+        """Where repeated windows start, packed by the part their document is in."""
+        docs, starts, hashes, known = [], [], [], []
+        for block in blocks.to_pylist():
+            n = block["n"]
+            docs.append(block["base"] + np.cumsum(wd.unpack(block["doc"], n)))
+            starts.append(wd.unpack(block["start"], n))
+            hashes.append(wd.unpack_hashes(block["hash"]) if block["hash"] else np.zeros(n, np.uint64))
+            known.append(np.full(n, not block["hash"]))
+        doc, start, h, late = map(np.concatenate, (docs, starts, hashes, known))
+        late[~late] = _starts_later(h[~late], doc[~late], start[~late])
+        doc, start = doc[late], start[late]
+        order = np.lexsort((doc, doc % parts))
+        cuts = np.flatnonzero(np.diff(doc[order] % parts)) + 1
+        found = np.split(order, cuts) if len(order) else []
+        return pa.table({
+            "part": pa.array([doc[p[0]] % parts for p in found], pa.int64()),
+            "n": pa.array([len(p) for p in found], pa.int32()),
+            "base": pa.array([doc[p[0]] for p in found], pa.int64()),
+            "doc": pa.array([wd.pack(np.diff(doc[p], prepend=doc[p[0]])) for p in found], pa.binary()),
+            "start": pa.array([wd.pack(start[p]) for p in found], pa.binary()),
+        })
+
+    return repeats
+
+
+def repeated_windows(docs: DataFrame, size: int, buckets: int, parts: int) -> DataFrame:
     """Where windows of ``size`` words start that also start earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the
-    same document.  Returns ``doc_id``, ``n`` and ``starts``, word positions
-    packed in the narrowest width, in several rows a document.
+    same document.  Each row packs places in documents whose id leaves ``part``
+    when it is divided by ``parts``.
     """
-    buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null").mapInArrow(
         _window_blocks(size, buckets), "bucket int, n int, base long, doc binary, start binary, hash binary"
     )
-    return blocks.groupBy("bucket").applyInArrow(_repeats_of_bucket, "doc_id long, n int, starts binary")
+    return blocks.groupBy("bucket").applyInArrow(_repeats_of_bucket(parts), "part long, n int, base long, doc binary, start binary")
 
 
-def _kept(text: bytes, repeats: list[dict], size: int, joined: bool) -> tuple[bytes, int, int]:
+def _kept(text: bytes, starts: np.ndarray, size: int, joined: bool) -> tuple[bytes, int, int]:
     """The text without its repeated windows; its words, and how many went."""
-    if not repeats:
+    if not len(starts):
         words = text.split()
         return b" ".join(words) if joined else text, len(words), 0
     spans = [m.span() for m in _WORD.finditer(text)]
-    starts = np.concatenate([wd.unpack(r["starts"], r["n"]) for r in repeats])
     edges = np.bincount(starts, minlength=len(spans) + 1) - np.bincount(starts + size, minlength=len(spans) + 1)
     gone = np.cumsum(edges)[:-1] > 0
     if joined:
@@ -140,25 +143,31 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, joined: bool = False, bu
     ``doc_id`` are neither compared nor cut; rows that share one count as
     copies of one document, so a window doesn't repeat itself through them.
     """
-    docs = docs.drop("n_words", "n_removed")
-    repeats = repeated_windows(docs, size, buckets).groupBy(F.col("doc_id").alias("_of_doc")).agg(
-        F.collect_list(F.struct("n", "starts")).alias("_repeats")
-    )
-    found = docs.join(repeats, docs["doc_id"].cast("long") == repeats["_of_doc"], "left").drop("_of_doc")
+    docs = docs.drop("n_words", "n_removed", "_part")
+    buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeats = repeated_windows(docs, size, buckets, parts=buckets)
     kind = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in wd.pieces(batches):
-            texts = batch["text"].cast(pa.binary()).to_pylist()
-            rows = [_kept(t or b"", r, size, joined) for t, r in zip(texts, batch["_repeats"].to_pylist())]
-            new = {
-                "text": pa.array([None if t is None and not joined else k for t, (k, _, _) in zip(texts, rows)], pa.binary()).cast(pa.string()),
-                "n_words": pa.array([n for _, n, _ in rows], pa.int64()),
-                "n_removed": pa.array([n for *_, n in rows], pa.int64()),
-            }
-            yield pa.RecordBatch.from_arrays([new[c] if c in new else batch[c] for c in kind.names], kind.names)
-
-    return found.mapInArrow(cut, kind)
+    def cut(part: pa.Table, repeats: pa.Table) -> pa.Table:
+        places = [(r["base"] + np.cumsum(wd.unpack(r["doc"], r["n"])), wd.unpack(r["start"], r["n"])) for r in repeats.to_pylist()]
+        doc, start = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*places) if places else ((), ())))
+        order = np.argsort(doc, kind="stable")
+        doc, start = doc[order], start[order]
+        ids = part["doc_id"].cast(pa.int64())
+        first, last = (np.searchsorted(doc, pc.fill_null(ids, -1).to_numpy(), side) for side in ("left", "right"))
+        last = np.where(ids.is_null().to_numpy(), first, last)
+        new: dict[str, list] = {"text": [], "n_words": [], "n_removed": []}
+        for text, a, b in zip(part["text"], first, last):
+            text = text.as_py()
+            kept, words, removed = _kept((text or "").encode(), start[a:b], size, joined)
+            new["text"].append(None if text is None and not joined else kept.decode())
+            new["n_words"].append(words)
+            new["n_removed"].append(removed)
+        types = {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}
+        return pa.table({c: pa.array(new[c], types[c]) if c in new else part[c] for c in kind.names})
+
+    part = F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.lit(buckets).cast("long"))
+    return docs.withColumn("_part", part).groupBy("_part").cogroup(repeats.groupBy("part")).applyInArrow(cut, kind)
 
 
 def repeats_report(docs: DataFrame, size: int = WINDOW) -> DataFrame:
