@@ -16,7 +16,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -34,7 +34,9 @@ BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
 #: Words whose encoding a task remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
+
+_DECODED_ROWS = 500
 
 _UNITS = re.compile(r" *[^ ]+| +")
 
@@ -71,11 +73,16 @@ class Pieces:
         self.automaton.make_automaton()
         self.characters = {p for p, _ in self.pieces if len(p) == 1}
         self.encode_word = lru_cache(REMEMBERED)(self._encode_word)
-        self.bytes_of = [p.replace(BLANK, " ").encode() for p, _ in self.pieces]
-        for b, i in enumerate(self.byte_ids):
-            self.bytes_of[i] = bytes([b])
         return self
 
+    @cached_property
+    def bytes_of(self) -> list[bytes]:
+        """The bytes that each piece stands for."""
+        found = [p.replace(BLANK, " ").encode() for p, _ in self.pieces]
+        for b, i in enumerate(self.byte_ids):
+            found[i] = bytes([b])
+        return found
+
     def _encode_word(self, word: str) -> tuple[int, ...]:
         text = word.replace(" ", BLANK)
         # A blank sign of the text itself is no blank, so it goes as bytes too.
@@ -145,14 +152,15 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     kind = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pieces.value.prepare()
         for batch in batches:
-            ids, at = batch["ids"].flatten().to_numpy(), 0
-            texts: list[str | None] = []
-            for n in pc.list_value_length(batch["ids"]).to_pylist():
-                texts.append(None if n is None else known.decode(ids[at : at + n].tolist()))
-                at += n or 0
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], kind.names)
+            for first in range(0, batch.num_rows, _DECODED_ROWS):
+                part = batch.slice(first, _DECODED_ROWS)
+                ids, at = part["ids"].flatten().to_numpy(), 0
+                texts: list[str | None] = []
+                for n in pc.list_value_length(part["ids"]).to_pylist():
+                    texts.append(None if n is None else pieces.value.decode(ids[at : at + n].tolist()))
+                    at += n or 0
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], kind.names)
 
     return encoded.mapInArrow(run, kind)
 
