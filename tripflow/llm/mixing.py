@@ -30,7 +30,11 @@ SEGMENT_BITS = 14
 #: Texts from which the mixing weights are learned, at most.
 WEIGHT_TEXTS = 200
 
-_HELD_RUNS = 2_000_000
+#: Text bytes handled at once; each takes many times its size here.
+PIECE_BYTES = 1_500_000
+
+_HELD_RUNS = 1_000_000
+_LEARNED_RUNS = 50_000
 _STEPS = 24
 _RATE = 0.006
 _BLOCK = 4096
@@ -83,7 +87,7 @@ def _bit(last: np.ndarray, bit: int) -> np.ndarray:
 def _different_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Runs with their counts, each once as long as memory allows."""
     runs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-    for batch in wd.pieces(batches):
+    for batch in wd.pieces(batches, most=PIECE_BYTES):
         more, n = np.unique(_runs(batch["text"])[0], return_counts=True)
         runs, which = np.unique(np.concatenate([runs, more]), return_inverse=True)
         counts = np.bincount(which, np.concatenate([counts, n])).astype(np.int32)
@@ -117,7 +121,7 @@ def add_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def empty_counts() -> np.ndarray:
-    return np.zeros((len(CONTEXTS), 1 << SLOT_BITS, 2), np.int64)
+    return np.zeros((len(CONTEXTS), 1 << SLOT_BITS, 2), np.int32)
 
 
 def put_segment(counts: np.ndarray, segment: int, part: bytes) -> None:
@@ -140,7 +144,9 @@ class Mixer:
         gates = 8 * (len(CONTEXTS) + 1)
         self.weights = np.full((len(CONTEXTS), gates), 0.3, np.float32)
         self.refined = np.tile(_squash(np.linspace(-12, 12, _STEPS)), (gates, 1))
-        self.predictions = np.stack([self._stretched(c).astype(np.float32) for c in self.counts])
+        self.predictions = np.empty(counts.shape[:2], np.float32)
+        for k, part in enumerate(counts.reshape(-1, 1 << SEGMENT_BITS, 2)):
+            self.predictions.reshape(-1, 1 << SEGMENT_BITS)[k] = self._stretched(part)
 
     def __getstate__(self) -> dict:
         return {"weights": self.weights, "refined": self.refined, "predictions": self.predictions}
@@ -160,6 +166,10 @@ class Mixer:
     def learn(self, texts: pa.Array) -> None:
         """Take in texts that the counts include, each byte as if it were new."""
         run = _runs(texts)[0]
+        for at in range(0, len(run), _LEARNED_RUNS):
+            self._learn(run[at : at + _LEARNED_RUNS])
+
+    def _learn(self, run: np.ndarray) -> None:
         inputs, bits, ones, last = [], [], [], _last(run)
         contexts, each = _contexts(run), np.arange(len(run))
         for bit in range(8):

@@ -101,7 +101,7 @@ def _text_scores(common: np.ndarray, counts: np.ndarray, texts: int, shared) ->
     logs = np.log10(counts + 1)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in wd.pieces(batches):
+        for batch in wd.pieces(batches, most=mixing.PIECE_BYTES):
             words = wd.Words(batch["text"], wd.NOT_SPACE, lower=True)
             known, total = np.full(batch.num_rows, int(texts > 0)), np.full(batch.num_rows, np.log10(texts + 1))
             if len(common):

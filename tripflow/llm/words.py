@@ -30,14 +30,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about PIECE_BYTES of text, or one row."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds at most so many bytes of text, or one row."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             done = size[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(size, done + PIECE_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(size, done + most, "right")))
             yield batch.slice(at, to - at)
             at = to
 
