@@ -63,24 +63,45 @@ def _word_blocks(common: np.ndarray, buckets: int) -> Callable:
     return blocks
 
 
-def _bucket_scores(blocks: pa.Table) -> pa.Table:
-    """What a bucket's words add to each document, and how many words it has."""
-    docs, counts, hashes, trained = [], [], [], []
-    for block in blocks.to_pylist():
-        hashes.append(wd.unpack_hashes(block["hash"]))
-        size = len(hashes[-1])
-        docs.append(block["base"] + np.cumsum(wd.unpack(block["doc"], size)))
-        counts.append(wd.unpack(block["n"], size))
-        trained.append(np.full(size, not block["held_out"]))
-    doc, n, h, trained = map(np.concatenate, (docs, counts, hashes, trained))
-    words, which = np.unique(h, return_inverse=True)
-    seen = np.bincount(which, n * trained, len(words))
+def _bucket_scores(parts: int) -> Callable:
+    def scores(blocks: pa.Table) -> pa.Table:
+        """What a bucket's words add to each document, packed by part of the documents.
+
+        Part -1 has the number of different words instead.
+        """
+        docs, counts, hashes, trained = [], [], [], []
+        for block in blocks.to_pylist():
+            hashes.append(wd.unpack_hashes(block["hash"]))
+            size = len(hashes[-1])
+            docs.append(block["base"] + np.cumsum(wd.unpack(block["doc"], size)))
+            counts.append(wd.unpack(block["n"], size))
+            trained.append(np.full(size, not block["held_out"]))
+        doc, n, h, trained = map(np.concatenate, (docs, counts, hashes, trained))
+        words, which = np.unique(h, return_inverse=True)
+        seen = np.bincount(which, n * trained, len(words))
+        ids, row = np.unique(doc, return_inverse=True)
+        known = np.bincount(row, n * (seen[which] > 0)).astype(np.int64)
+        logs = np.bincount(row, n * np.log10(seen[which] + 1))
+        order = np.argsort(ids % parts, kind="stable")
+        found = np.split(order, np.flatnonzero(np.diff(ids[order] % parts)) + 1)
+        return pa.table({
+            "part": pa.array([-1, *(ids[p[0]] % parts for p in found)], pa.int64()),
+            "doc": pa.array([bytes(8), *(ids[p].tobytes() for p in found)], pa.binary()),
+            "known": pa.array([np.int64((seen > 0).sum()).tobytes(), *(known[p].tobytes() for p in found)], pa.binary()),
+            "logs": pa.array([bytes(8), *(logs[p].tobytes() for p in found)], pa.binary()),
+        })
+
+    return scores
+
+
+def _sum_scores(part: pa.Table) -> pa.Table:
+    """The sums of each document; the number of different words has no ``doc_id``."""
+    doc, known, logs = (np.frombuffer(b"".join(part[c].to_pylist()), kind) for c, kind in (("doc", np.int64), ("known", np.int64), ("logs", np.float64)))
     ids, row = np.unique(doc, return_inverse=True)
-    known = np.bincount(row, n * (seen[which] > 0)).astype(np.int64)
     return pa.table({
-        "doc_id": pa.array([*ids.tolist(), None], pa.int64()),
-        "known": pa.array(np.append(known, (seen > 0).sum())),
-        "logs": pa.array(np.append(np.bincount(row, n * np.log10(seen[which] + 1)), 0.0)),
+        "doc_id": pa.array(ids, mask=np.full(len(ids), part["part"][0].as_py() < 0)),
+        "rare_known": pa.array(np.bincount(row, known).astype(np.int64)),
+        "rare_logs": pa.array(np.bincount(row, logs)),
     })
 
 
@@ -149,8 +170,8 @@ def score_texts(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     rare = stored(
         docs.filter("doc_id is not null")
         .mapInArrow(_word_blocks(common, buckets), "bucket int, held_out boolean, base long, doc binary, n binary, hash binary")
-        .groupBy("bucket").applyInArrow(_bucket_scores, "doc_id long, known long, logs double")
-        .groupBy("doc_id").agg(F.sum("known").alias("rare_known"), F.sum("logs").alias("rare_logs")),
+        .groupBy("bucket").applyInArrow(_bucket_scores(buckets), "part long, doc binary, known binary, logs binary")
+        .groupBy("part").applyInArrow(_sum_scores, "doc_id long, rare_known long, rare_logs double"),
         "word-scores",
     )
     different = (rare.filter("doc_id is null").select("rare_known").first() or [0])[0] + int((counts > 0).sum()) + int(texts > 0)
