@@ -32,6 +32,8 @@ _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 def _starts_later(h: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Which windows have the hash of a window that starts earlier."""
+    if not len(h):
+        return np.zeros(0, bool)
     order = np.argsort(h)
     same = h[order[1:]] == h[order[:-1]]
     order = order[np.append(same, False) | np.append(False, same)]
