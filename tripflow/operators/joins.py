@@ -1,25 +1,10 @@
-"""Join helpers: size-checked broadcast of lookups and SQL ``NOT IN``."""
+"""Join helpers: SQL ``NOT IN`` and joins of close times."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it holds at most this many rows; beyond it
-# the join stays a shuffle join that Spark plans by itself.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when the lookup is proven small, else ``dim``.
-
-    The row count is checked with a bounded scan (``limit(max_rows + 1)``),
-    so a lookup that grows with the data is never shipped to every task.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def not_in(value: Column, has_null_key: Column, matched: Column) -> Column:
     """Three-valued ``value NOT IN (keys)`` from a left-join match flag.

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.operators.joins import sized_broadcast
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -66,7 +65,7 @@ def run_checks(model_name: str, df: DataFrame, checks: Sequence[Check]) -> DataF
     t = df
     for i, c in enumerate(checks):
         if c.test == "relationships":
-            keys = sized_broadcast(c.parent.select(F.col(c.parent_column).alias(f"_k{i}")).distinct())
+            keys = c.parent.select(F.col(c.parent_column).alias(f"_k{i}")).distinct()
             t = t.join(keys, t[c.column] == keys[f"_k{i}"], "left")
             rel_cols[i] = f"_k{i}"
     exprs: dict[int, Column] = {}

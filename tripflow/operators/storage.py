@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      cluster_cols: Sequence[str] = (), mode: str = "overwrite") -> None:
+                      cluster_cols: Sequence[str] = (), replace: str = "static") -> None:
     """Write ``df`` partitioned by ``partition_cols``, sorted by ``cluster_cols``.
 
     A ``rebalance`` on the partition columns puts each partition value's
@@ -25,23 +25,18 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     tasks and merges small ones, so one busy day neither lands in a single
     task nor leaves many tiny files.  Sorting within each task orders the
     files by the clustering columns, which gives tight row-group min/max
-    statistics for skipping.
+    statistics for skipping.  ``replace`` is static to replace the whole
+    table, dynamic to replace only the partitions that ``df`` has rows for.
     """
     order = [*partition_cols, *cluster_cols]
     laid_out = df.hint("rebalance", *partition_cols).sortWithinPartitions(*order)
-    laid_out.write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy(*partition_cols).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
                          cluster_cols: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df``; others stay as stored."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_partitioned(df, path, partition_cols, cluster_cols, mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    write_partitioned(df, path, partition_cols, cluster_cols, replace="dynamic")
 
 
 def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:

@@ -19,7 +19,7 @@ from tripflow.operators import merge
 from tripflow.operators.storage import (delete_where, file_stats, overwrite_partitions,
                                         register_external, write_partitioned)
 from tripflow.plans.inputs import TripTables
-from tripflow.session import run_dir
+from tripflow.session import path_exists, run_dir
 from tripflow.sources.files import file_month, file_month_text, file_year, read_trip_files
 from tripflow.sources.tables import YELLOW_SCHEMA, table_path
 
@@ -54,31 +54,24 @@ def ingest_yellow_month_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def backfill_months(spark: SparkSession, trips: DataFrame, table: str, start: str, end: str) -> DataFrame:
     """Reload the months from ``start`` to ``end`` ('yyyy-MM', inclusive).
 
-    Only those months' partitions are rewritten; a month in the range
-    without a file loses its partition from the catalog table.  Returns
-    rows loaded per month, 0 for months without a file.
+    Only those months' partitions change; a month in the range without a file
+    loses its partition in the catalog table and counts 0.  Returns the rows
+    that the table then holds for each month.
     """
     months = spark.sql(
         f"SELECT date_format(m, 'yyyy-MM') AS file_month FROM (SELECT explode(sequence("
         f"to_date('{start}-01'), to_date('{end}-01'), INTERVAL 1 MONTH)) AS m)")
     wanted = [r.file_month for r in months.collect()]
-    batch = trips.filter(file_month_text(F.col("source_file")).isin(wanted))
-    location = _location(spark, table)
-    overwrite_partitions(with_file_month(batch), location, ["file_year", "file_month"],
-                         ["tpep_pickup_datetime"])
-    stored = spark.read.parquet(location)
-    loaded = stored.filter(F.format_string("%04d-%02d", "file_year", "file_month").isin(wanted)) \
-        .groupBy(F.format_string("%04d-%02d", "file_year", "file_month").alias("file_month")) \
-        .agg(F.count(F.lit(1)).alias("rows_loaded"))
-    for r in months.join(loaded, "file_month", "left_anti").collect():
-        y, m = r.file_month.split("-")
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (file_year={int(y)}, file_month={int(m)})")
-    spark.sql(f"MSCK REPAIR TABLE {table}")
+    batch = with_file_month(trips.filter(file_month_text(F.col("source_file")).isin(wanted)))
+    month = F.format_string("%04d-%02d", "file_year", "file_month").alias("file_month")
+    present = {r.file_month for r in batch.select(month).distinct().collect()}
+    overwrite_partitions(batch, _location(spark, table), ["file_year", "file_month"], ["tpep_pickup_datetime"])
+    for m in wanted:
+        partition = f"PARTITION (file_year={int(m[:4])}, file_month={int(m[5:])})"
+        change = "ADD IF NOT EXISTS" if m in present else "DROP IF EXISTS"
+        spark.sql(f"ALTER TABLE {table} {change} {partition}")
     spark.catalog.refreshTable(table)
-    report = spark.table(table).filter(
-        F.format_string("%04d-%02d", "file_year", "file_month").isin(wanted)).groupBy(
-        F.format_string("%04d-%02d", "file_year", "file_month").alias("file_month")).agg(
-        F.count(F.lit(1)).alias("rows_loaded"))
+    report = spark.table(table).filter(month.isin(wanted)).groupBy(month).agg(F.count(F.lit(1)).alias("rows_loaded"))
     return months.join(report, "file_month", "left").select(
         "file_month", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"))
 
@@ -347,43 +340,27 @@ def base_registry_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-CURSOR_SCHEMA = T.StructType([T.StructField("cursor", T.TimestampType())])
-
-
-def load_incremental(spark: SparkSession, source: DataFrame, column: str, target: str, state: str,
-                     initial: str) -> int:
-    """Append rows at or after the stored cursor, then store the new cursor.
+def load_incremental(spark: SparkSession, source: DataFrame, column: str, target: str, initial: str) -> int:
+    """Append the rows at or after the newest ``column`` value stored in ``target``.
 
-    Returns the number of rows appended.  The cursor lives in a one-row
-    table beside the target, so the next run resumes where this one ended.
+    Rows already stored with that value are not added again.  The mark is read
+    from the target itself, so a load that breaks off before or after its
+    append can simply be repeated.  Returns the number of rows stored.
     """
-    try:
-        cursor = spark.read.schema(CURSOR_SCHEMA).parquet(state).first()
-        mark = cursor.cursor if cursor else None
-    except Exception:
-        mark = None
-    mark = mark or F.lit(initial).cast("timestamp")
-    try:
-        loaded = spark.read.parquet(target)
-    except Exception:
-        loaded = None
-    new = merge.rows_after_cursor(source, column, mark, loaded)
+    loaded = spark.read.parquet(target) if path_exists(spark, target) else None
+    mark = loaded.agg(F.max(column)).first()[0] if loaded is not None else None
+    new = merge.rows_after_cursor(source, column, mark or F.lit(initial).cast("timestamp"), loaded)
     new.write.mode("append").parquet(target)
-    stored = spark.read.parquet(target)
-    top = stored.agg(F.max(column).alias("cursor"))
-    top.write.mode("overwrite").parquet(f"{state}-next")
-    spark.read.parquet(f"{state}-next").write.mode("overwrite").parquet(state)
-    return stored.count()
+    return spark.read.parquet(target).count()
 
 
 def base_registry_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     updates = TripTables(spark, base_dir).base_updates
-    root = run_dir(spark, "registry_feed")
+    table = f"{run_dir(spark, 'registry_feed')}/table"
     for instant in ["2022-07-01", "2023-01-01", "2023-07-01", "2024-03-01", "2024-03-01"]:
         visible = updates.filter(F.col("loaded_at") < F.lit(instant).cast("timestamp"))
-        load_incremental(spark, visible, "loaded_at", f"{root}/table", f"{root}/cursor",
-                         "2022-01-01 00:00:00")
-    return spark.read.parquet(f"{root}/table")
+        load_incremental(spark, visible, "loaded_at", table, "2022-01-01 00:00:00")
+    return spark.read.parquet(table)
 
 
 def masked_base_registry(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:

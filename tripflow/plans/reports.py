@@ -11,11 +11,11 @@ tests run them on DuckDB to check the Spark results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.codes import DISTANCE_BAND_LAST, DISTANCE_BANDS, base_code, distance_band
-from tripflow.operators.joins import not_in, sized_broadcast
+from tripflow.operators.joins import not_in
 from tripflow.plans import warehouse as wh
 
 
@@ -85,6 +85,15 @@ def fhv_route_p90_nth(fhv_facts: DataFrame, year: int, month: int, n: int = 2) -
         "pickup_locationid", "pickup_zone", "dropoff_locationid", "dropoff_zone", "p90_trip_duration")
 
 
+#: Parts of a money unit in which amounts are summed where ranks depend on them.
+UNITS = 10_000
+
+
+def _whole_units(amount: str) -> Column:
+    """An amount as a whole number, whose sums don't depend on the order of rows."""
+    return F.round(F.col(amount) * UNITS).cast("bigint")
+
+
 def top_zones_by_revenue(green: DataFrame, zones: DataFrame, day: str, k: int = 3) -> DataFrame:
     """The k pickup zones with the highest takings on ``day``, ties kept.
 
@@ -94,10 +103,10 @@ def top_zones_by_revenue(green: DataFrame, zones: DataFrame, day: str, k: int =
     start = F.lit(day).cast("date")
     trips = green.filter((F.col("lpep_pickup_datetime") >= start.cast("timestamp"))
                          & (F.col("lpep_pickup_datetime") < F.date_add(start, 1).cast("timestamp")))
-    per_id = trips.groupBy("PULocationID").agg(F.sum("total_amount").alias("_sum"))
-    z = sized_broadcast(zones.select("LocationID", "Zone"))
+    per_id = trips.groupBy("PULocationID").agg(F.sum(_whole_units("total_amount")).alias("_sum"))
+    z = zones.select("LocationID", "Zone")
     by_zone = per_id.join(z, per_id["PULocationID"] == z["LocationID"], "inner").groupBy(
-        F.col("Zone").alias("zone")).agg(F.sum("_sum").alias("total_amount"))
+        F.col("Zone").alias("zone")).agg((F.sum("_sum") / UNITS).alias("total_amount"))
     ranked = by_zone.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("total_amount"))))
     return ranked.filter(F.col("rank") <= k).select("zone", "total_amount", F.col("rank").cast("int"))
 
@@ -110,13 +119,13 @@ def largest_tip_destination(green: DataFrame, zones: DataFrame, origin: int,
                          & (F.col("lpep_pickup_datetime") < _ts(end)))
     top = trips.filter(F.col("tip_amount") == trips.select(F.max("tip_amount")).scalar())
     dests = top.select("DOLocationID", "tip_amount").distinct()
-    z = sized_broadcast(zones.select(F.col("LocationID"), F.col("Zone").alias("dropoff_zone")))
+    z = zones.select(F.col("LocationID"), F.col("Zone").alias("dropoff_zone"))
     return dests.join(z, dests["DOLocationID"] == z["LocationID"], "left").select(
         "DOLocationID", "dropoff_zone", "tip_amount")
 
 
 def _route_label(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    z = sized_broadcast(zones.select("LocationID", "Zone"))
+    z = zones.select("LocationID", "Zone")
     pu = z.select(F.col("LocationID").alias("_pu"), F.col("Zone").alias("_pu_zone"))
     do = z.select(F.col("LocationID").alias("_do"), F.col("Zone").alias("_do_zone"))
     t = trips.join(pu, trips["PULocationID"] == pu["_pu"], "left").join(
@@ -134,11 +143,11 @@ def route_price_ranking(green: DataFrame, zones: DataFrame) -> DataFrame:
     only, and pairs sharing a label merge.
     """
     pairs = green.groupBy("PULocationID", "DOLocationID").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_sum"),
+        F.count(F.lit(1)).alias("_n"), F.sum(_whole_units("total_amount")).alias("_sum"),
         F.count("total_amount").alias("_m"))
     routes = _route_label(pairs, zones)
     agg = routes.groupBy("route").agg(F.sum("_n").alias("trips"),
-                                      (F.sum("_sum") / F.sum("_m")).alias("avg_total_amount"))
+                                      (F.sum("_sum") / (F.sum("_m") * UNITS)).alias("avg_total_amount"))
     return agg.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("avg_total_amount"))).cast("int"))
 
 
@@ -245,7 +254,7 @@ def hourly_service_comparison(green_hourly: DataFrame, yellow_hourly: DataFrame,
     g = green_hourly.withColumnsRenamed({"amount": "green_amount", "number_records": "green_number_records"})
     y = yellow_hourly.withColumnsRenamed({"amount": "yellow_amount", "number_records": "yellow_number_records"})
     both = g.join(y, ["hour", "zone"], "full")
-    z = sized_broadcast(zones.select(F.col("LocationID"), F.col("Borough").alias("borough"),
+    z = (zones.select(F.col("LocationID"), F.col("Borough").alias("borough"),
                                      F.col("Zone").alias("zone_name"), "service_zone"))
     return both.join(z, both["zone"] == z["LocationID"], "inner").select(
         "hour", "zone", "green_amount", "green_number_records", "yellow_amount",
@@ -321,7 +330,7 @@ def pickup_zone_frequency(yellow: DataFrame, zones: DataFrame, start: str, end:
     trips = yellow.filter((F.col("tpep_pickup_datetime") >= _ts(start))
                           & (F.col("tpep_pickup_datetime") < _ts(end)))
     per_id = trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
-    z = sized_broadcast(zones.select("LocationID", "Zone"))
+    z = zones.select("LocationID", "Zone")
     per_zone = per_id.join(z, per_id["PULocationID"] == z["LocationID"], "left").groupBy(
         F.col("Zone").alias("zone")).agg(F.sum("trips").cast("bigint").alias("trips"))
     return per_zone.withColumn("rank", F.dense_rank().over(Window.orderBy("trips")).cast("int"))
@@ -331,7 +340,7 @@ def orphan_zone_trips(fhv: DataFrame, zones: DataFrame) -> DataFrame:
     """FHV trips with a pickup or drop-off id not in the lookup (SQL NOT IN)."""
     ids = zones.select("LocationID")
     has_null_key = F.lit(ids.filter(F.col("LocationID").isNull()).limit(1).count() > 0)
-    known = sized_broadcast(ids.filter(F.col("LocationID").isNotNull()).distinct())
+    known = ids.filter(F.col("LocationID").isNotNull()).distinct()
     pu = known.select(F.col("LocationID").alias("_pu"))
     do = known.select(F.col("LocationID").alias("_do"))
     t = fhv.join(pu, fhv["PUlocationID"] == pu["_pu"], "left").join(do, fhv["DOlocationID"] == do["_do"], "left")
@@ -440,7 +449,9 @@ ROUTE_PRICE_RANKING_SQL = """
 WITH r AS (SELECT COALESCE(pz.Zone, 'Unknown') || ' / ' || COALESCE(dz.Zone, 'Unknown') AS route, g.total_amount
   FROM green_trips g LEFT JOIN taxi_zones pz ON g.PULocationID = pz.LocationID
   LEFT JOIN taxi_zones dz ON g.DOLocationID = dz.LocationID),
-a AS (SELECT route, count(*) AS trips, avg(total_amount) AS avg_total_amount FROM r GROUP BY route)
+a AS (SELECT route, count(*) AS trips,
+  CAST(sum(CAST(round(total_amount * 10000) AS BIGINT)) AS DOUBLE) / (count(total_amount) * 10000) AS avg_total_amount
+  FROM r GROUP BY route)
 SELECT route, trips, avg_total_amount, CAST(dense_rank() OVER (ORDER BY avg_total_amount DESC) AS INTEGER) AS rank FROM a"""
 
 SERVICE_SHARE_TREND_SQL = f"""

@@ -11,6 +11,7 @@ not depend on partitioning or row order.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.plans.inputs import TripTables
-from tripflow.session import checkpoint_root, run_dir
+from tripflow.session import checkpoint_root, path_exists, run_dir
 
 NUMERIC_FEATURES = ["passenger_count", "trip_distance", "fare_amount", "tolls_amount"]
 CATEGORICAL_FEATURES = ["PULocationID", "DOLocationID", "payment_type"]
@@ -208,16 +209,22 @@ def save_model(spark: SparkSession, model: PipelineModel, name: str) -> str:
     return path
 
 
-def model_path(spark: SparkSession, name: str = "tip_model") -> str | None:
+def model_path(spark: SparkSession, name: str) -> str | None:
     """Path of the newest saved version of ``name``, or None."""
-    try:
-        versions = spark.read.parquet(_registry(spark)).filter(F.col("name") == name)
-    except Exception:
+    if not path_exists(spark, _registry(spark)):
         return None
+    versions = spark.read.parquet(_registry(spark)).filter(F.col("name") == name)
     newest = versions.orderBy(F.desc("saved_at")).select("path").first()
     return newest.path if newest else None
 
 
+def tip_model_name(spark: SparkSession, base_dir: str) -> str:
+    """The registry name of the model of these trips: it changes with their files."""
+    yellow = TripTables(spark, base_dir).yellow
+    state = "\n".join([*sorted(yellow.inputFiles()), str(yellow.count())])
+    return f"tip_model-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+
+
 def _features(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_table(TripTables(spark, base_dir).yellow)
 
@@ -258,13 +265,13 @@ def tip_feature_info(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_and_store(spark: SparkSession, base_dir: str) -> PipelineModel:
     model = train(_features(spark, base_dir))
-    save_model(spark, model, "tip_model")
+    save_model(spark, model, tip_model_name(spark, base_dir))
     return model
 
 
 def stored_or_trained(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The newest stored tip model, trained and stored first when there is none."""
-    path = model_path(spark)
+    """The newest stored model of these trips, trained and stored first when there is none."""
+    path = model_path(spark, tip_model_name(spark, base_dir))
     return PipelineModel.load(path) if path else train_and_store(spark, base_dir)
 
 
@@ -300,7 +307,7 @@ INSTANCE_SCHEMA = ("passenger_count bigint, trip_distance double, PULocationID s
 def score_json_instances(spark: SparkSession, instances_path: str, model_path_: str) -> DataFrame:
     """Score JSON-lines feature instances with the model stored at ``model_path_``."""
     model = PipelineModel.load(model_path_)
-    parsed = spark.read.text(instances_path).select(
+    parsed = spark.read.text(instances_path).filter(F.trim("value") != "").select(
         F.from_json("value", INSTANCE_SCHEMA).alias("f")).select("f.*")
     return predict(model, parsed)
 

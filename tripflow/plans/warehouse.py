@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tripflow.functions.codes import int_column, payment_type_description
 from tripflow.functions.hashing import trip_id
 from tripflow.operators.dedup import keep_first, order_by_remaining
-from tripflow.operators.joins import sized_broadcast
 
 MONEY = "decimal(18,2)"
 AMOUNT_COLUMNS = [
@@ -33,15 +32,13 @@ AMOUNT_COLUMNS = [
 ]
 
 
-def stage_taxi_trips(raw: DataFrame, time_prefix: str, street_hail_only: bool = False,
-                     limit: int | None = None) -> DataFrame:
+def stage_taxi_trips(raw: DataFrame, time_prefix: str, street_hail_only: bool = False) -> DataFrame:
     """Stage raw green (``lpep``) or yellow (``tpep``) trips.
 
     Drops NULL vendors, keeps one row per (vendor, pickup time) - the first
     by the remaining columns in table order, NULLs last - adds the trip id,
     casts money to decimal and decodes the payment type.  Yellow trips have
     no trip type or e-hail fee: ``street_hail_only`` sets them to 1 and 0.
-    ``limit`` caps a development run and is off by default.
     """
     pickup, dropoff = f"{time_prefix}_pickup_datetime", f"{time_prefix}_dropoff_datetime"
     keys = ["VendorID", pickup]
@@ -53,7 +50,7 @@ def stage_taxi_trips(raw: DataFrame, time_prefix: str, street_hail_only: bool =
         money["ehail_fee"] = F.lit(0).cast(MONEY)
     else:
         trip_type = int_column(trips, "trip_type")
-    staged = trips.select(
+    return trips.select(
         trip_id(F.col("VendorID"), F.col(pickup)).alias("tripid"),
         int_column(trips, "VendorID").alias("vendorid"),
         int_column(trips, "RatecodeID").alias("ratecodeid"),
@@ -70,7 +67,6 @@ def stage_taxi_trips(raw: DataFrame, time_prefix: str, street_hail_only: bool =
         payment_type_description(int_column(trips, "payment_type")).alias(
             "payment_type_description"),
     )
-    return staged.limit(limit) if limit is not None else staged
 
 
 def stg_green_trips(green: DataFrame) -> DataFrame:
@@ -111,8 +107,7 @@ def dim_zones(zones: DataFrame) -> DataFrame:
 
 def _known_zone_roles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Inner-join both trip ends to zones outside the 'Unknown' borough."""
-    known = sized_broadcast(
-        zones.filter(F.col("borough") != "Unknown").select("locationid", "borough", "zone"))
+    known = (zones.filter(F.col("borough") != "Unknown").select("locationid", "borough", "zone"))
     pu = known.select(F.col("locationid").alias("_pu_id"), F.col("borough").alias("pickup_borough"),
                       F.col("zone").alias("pickup_zone"))
     do = known.select(F.col("locationid").alias("_do_id"), F.col("borough").alias("dropoff_borough"),

@@ -19,8 +19,6 @@ from tripflow.plans.quality_jobs import staging_test_report
 from tripflow.session import run_dir
 from tripflow.sources.files import file_month_text
 
-MAX_TOUCHED_MONTHS = 10_000
-
 
 def _store(df: DataFrame, name: str, root: str) -> None:
     """Store ``df`` as catalog table ``name`` with its files under this run's ``root``.
@@ -84,25 +82,36 @@ def _with_month_key(mart: DataFrame) -> DataFrame:
     return mart.withColumn("month_key", F.date_format("revenue_month", "yyyy-MM"))
 
 
+def read_mart(spark: SparkSession, path: str) -> DataFrame:
+    """The stored mart without the blank rows that hold emptied months open."""
+    return spark.read.parquet(path).filter(F.col("service_type").isNotNull()).drop("month_key")
+
+
 def update_mart(spark: SparkSession, path: str, green: DataFrame, yellow: DataFrame, zones: DataFrame,
                 new_green: DataFrame, new_yellow: DataFrame) -> None:
-    """Rewrite the stored mart's months that the new rows' pickups fall in.
+    """Replace the stored mart's months that the new rows' pickups fall in.
 
-    Touched months are few (bounded by the calendar), so they are listed
-    and turned into a pickup-time filter that reaches the trip scans; the
-    recomputed months replace their partitions and all others stay.
+    The span of those months is a plain range of pickup times, which reaches
+    the trip scans; a semi join then leaves the touched months.  Each of them
+    also gets one blank row, so that a month without trips left replaces its
+    old rows too; ``read_mart`` skips the blank rows.
     """
-    touched = new_green.select(F.date_trunc("month", "lpep_pickup_datetime").alias("m")).unionByName(
-        new_yellow.select(F.date_trunc("month", "tpep_pickup_datetime").alias("m"))).distinct()
-    months = [r.m for r in touched.limit(MAX_TOUCHED_MONTHS + 1).collect()]
-    if len(months) > MAX_TOUCHED_MONTHS:
-        raise ValueError("too many touched months for an incremental update; rebuild the mart")
-    if not months:
+    times = new_green.select(F.col("lpep_pickup_datetime").alias("at")).unionByName(
+        new_yellow.select(F.col("tpep_pickup_datetime").alias("at")))
+    span = times.agg(F.trunc(F.min("at"), "month").alias("low"),
+                     F.add_months(F.trunc(F.max("at"), "month"), 1).alias("high")).first()
+    if span.low is None:
         return
-    in_touched_g = F.date_trunc("month", "lpep_pickup_datetime").isin(months)
-    in_touched_y = F.date_trunc("month", "tpep_pickup_datetime").isin(months)
-    mart = _mart_from(green.filter(in_touched_g), yellow.filter(in_touched_y), zones)
-    overwrite_partitions(_with_month_key(mart), path, ["month_key"])
+    months = times.select(F.date_format("at", "yyyy-MM").alias("month_key")).distinct()
+
+    def touched(trips: DataFrame, time: str) -> DataFrame:
+        low, high = (F.lit(f"{day} 00:00:00").cast("timestamp_ntz") for day in (span.low, span.high))
+        near = trips.filter((F.col(time) >= low) & (F.col(time) < high))
+        return near.join(months, F.date_format(time, "yyyy-MM") == F.col("month_key"), "left_semi")
+
+    mart = _with_month_key(_mart_from(touched(green, "lpep_pickup_datetime"),
+                                      touched(yellow, "tpep_pickup_datetime"), zones))
+    overwrite_partitions(mart.unionByName(months, allowMissingColumns=True), path, ["month_key"])
 
 
 def incremental_zone_revenue(spark: SparkSession, base_dir: str, cutoff: str = "2023-06") -> DataFrame:
@@ -115,7 +124,7 @@ def incremental_zone_revenue(spark: SparkSession, base_dir: str, cutoff: str = "
     new_g = t.green.filter(file_month_text(F.col("source_file")) > cutoff)
     new_y = t.yellow.filter(file_month_text(F.col("source_file")) > cutoff)
     update_mart(spark, path, t.green, t.yellow, t.zones, new_g, new_y)
-    return spark.read.parquet(path).drop("month_key")
+    return read_mart(spark, path)
 
 
 CLEAN_RENAMES = {"VendorID": "vendor_id", "RatecodeID": "ratecode_id",

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import interval_join, sized_broadcast
-from tripflow.session import run_dir
+from tripflow.operators.joins import interval_join
+from tripflow.session import path_exists, run_dir
 from tripflow.sources.tables import load_table
 from tripflow.streaming import messages as msg
 from tripflow.streaming.sinks import KeyedUpsertSink, SnapshotSink, drain
@@ -213,7 +213,7 @@ def stream_route_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(secs).alias("max_trip_seconds"), F.count(F.lit(1)).alias("trips"))
     sink = KeyedUpsertSink(f"{root}/stats", ["PULocationID", "DOLocationID"])
     drain(stats.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoint")
-    zones = sized_broadcast(load_table(spark, base_dir, "taxi_zones").select("LocationID", "Zone"))
+    zones = load_table(spark, base_dir, "taxi_zones").select("LocationID", "Zone")
     pu = zones.select(F.col("LocationID").alias("_pu"), F.col("Zone").alias("pickup_zone"))
     do = zones.select(F.col("LocationID").alias("_do"), F.col("Zone").alias("dropoff_zone"))
     cur = sink.current(spark)
@@ -239,16 +239,15 @@ def stream_latest_dropoff_zones(spark: SparkSession, base_dir: str) -> DataFrame
 
     def keep_latest(batch: DataFrame, batch_id: int) -> None:
         prev = f"{root}/kept/_batch={batch_id - 1}"
-        try:
+        kept = batch
+        if path_exists(batch.sparkSession, prev):
             kept = batch.sparkSession.read.parquet(prev).unionByName(batch)
-        except Exception:
-            kept = batch
         top = kept.select(F.max("dropoff_time")).scalar()
         sink(kept.filter(F.col("dropoff_time") == top), batch_id)
 
     drain(rides.writeStream.outputMode("append").foreachBatch(keep_latest), f"{root}/_checkpoint")
     cur = sink.current(spark)
-    zones = sized_broadcast(load_table(spark, base_dir, "taxi_zones").select("LocationID", "Zone"))
+    zones = load_table(spark, base_dir, "taxi_zones").select("LocationID", "Zone")
     pu = zones.select(F.col("LocationID").alias("_pu"), F.col("Zone").alias("pickup_zone"))
     do = zones.select(F.col("LocationID").alias("_do"), F.col("Zone").alias("dropoff_zone"))
     return cur.join(pu, cur["PULocationID"] == pu["_pu"], "left").join(

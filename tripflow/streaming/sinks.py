@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from tripflow.session import path_exists
 from pyspark.sql.streaming import DataStreamWriter
 
 BATCH_COL = "_batch"
@@ -63,12 +65,9 @@ class KeyedUpsertSink:
 
     def _current_with_batch(self, spark: SparkSession) -> DataFrame:
         deltas = spark.read.parquet(self.path)
-        try:
+        if path_exists(spark, self.snapshots):
             snaps = spark.read.parquet(self.snapshots)
-            upto = snaps.select(F.max("upto")).scalar()
-        except Exception:
-            upto = None
-        if upto is not None:
+            upto = snaps.agg(F.max("upto")).first()[0]
             base = snaps.filter(F.col("upto") == upto).drop("upto").withColumn(BATCH_COL, F.lit(upto))
             deltas = base.unionByName(deltas.filter(F.col(BATCH_COL) > upto))
         return latest_per_keys(deltas, self.keys, BATCH_COL)
