@@ -300,7 +300,7 @@ def test_stream_resumes_over_arriving_files(spark, tmp_path):
     assert sum(r["count"] for r in counts.collect()) == total
 
 
-def test_lateness_state_carries_across_batches(spark, tmp_path):
+def test_lateness_state_carries_across_batches(spark, tmp_path, caplog):
     from compare import assert_same_rows
     import shutil
     folders = _split_messages(spark, tmp_path, 3)
@@ -312,6 +312,9 @@ def test_lateness_state_carries_across_batches(spark, tmp_path):
         os.utime(copied, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
     got = sj.stream_late_window_counts(spark, str(inbox), files_per_trigger=1)
     assert_same_rows(got, sj.STREAM_LATE_WINDOW_COUNTS_SQL, data_dir("sf0.001"))
+    total = spark.read.parquet(f"{data_dir('sf0.001')}/ride_messages.parquet").filter("topic = 'rides'").count()
+    kept = sum(r["count"] for r in got.collect())
+    assert f"{total - kept} late messages dropped" in caplog.text
 
 
 _GREEN_MSGS = """

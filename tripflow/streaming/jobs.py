@@ -8,6 +8,8 @@ checkpoint: no message is lost or processed twice.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tripflow.streaming import messages as msg
 from tripflow.streaming.sinks import KeyedUpsertSink, SnapshotSink, drain
 from tripflow.streaming.stateful import key_changelog, mark_late_by_partition
 
+LOG = logging.getLogger(__name__)
+
 
 def _source(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     return msg.read_message_files(spark, base_dir, files_per_trigger=files_per_trigger)
@@ -43,13 +47,13 @@ def stream_vendor_counts(spark: SparkSession, base_dir: str, root: str | None =
     return sink.current(spark)
 
 
-def stream_vendor_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_vendor_sliding_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Counts per vendor in 10-minute windows sliding by 5 minutes.
 
     Every updated count is published as a message keyed by vendor with the
     window bounds in its value.
     """
-    root = run_dir(spark, "vendor_sliding")
+    root = root or run_dir(spark, "vendor_sliding")
     parsed = msg.parse_csv_rides(msg.topic(_source(spark, base_dir), "rides_csv")) \
         .filter(F.col("tpep_pickup_datetime").isNotNull())
     w = F.window("tpep_pickup_datetime", "10 minutes", "5 minutes")
@@ -66,9 +70,9 @@ def stream_vendor_sliding_counts(spark: SparkSession, base_dir: str) -> DataFram
     return sink.current(spark)
 
 
-def stream_price_branch(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_price_branch(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Route delimited rides to a 'high' (>= 40) or 'low' output folder."""
-    root = run_dir(spark, "price_branch")
+    root = root or run_dir(spark, "price_branch")
     parsed = msg.parse_csv_rides(msg.topic(_source(spark, base_dir), "rides_csv"))
     routed = parsed.select("partition", "offset", "vendor_id", "total_amount",
                            F.when(F.col("total_amount") >= 40, "high").otherwise("low").alias("branch"))
@@ -86,9 +90,9 @@ def stream_green_json_load(spark: SparkSession, base_dir: str, root: str | None
     return spark.read.parquet(f"{root}/green")
 
 
-def stream_payment_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_payment_type_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Running count of card ('1') and cash ('2') rides of the JSON topic."""
-    root = run_dir(spark, "payment_counts")
+    root = root or run_dir(spark, "payment_counts")
     rides = msg.parse_yellow_json(msg.topic(_source(spark, base_dir), "rides"))
     counts = rides.filter(F.col("payment_type").isin("1", "2")).groupBy("payment_type") \
         .agg(F.count(F.lit(1)).alias("count"))
@@ -97,9 +101,10 @@ def stream_payment_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink.current(spark)
 
 
-def stream_merge_topics_pickup_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_merge_topics_pickup_counts(spark: SparkSession, base_dir: str,
+                                      root: str | None = None) -> DataFrame:
     """Merge the green and yellow JSON topics; rank pickup ids by running count."""
-    root = run_dir(spark, "merged_topics")
+    root = root or run_dir(spark, "merged_topics")
     source = _source(spark, base_dir)
     merged = msg.json_fields(source.filter(F.col("topic").isin("green_trips", "rides")),
                              ["PULocationID", "DOLocationID"]).select(
@@ -114,13 +119,13 @@ def stream_merge_topics_pickup_counts(spark: SparkSession, base_dir: str) -> Dat
     return current.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("trips"))).cast("int"))
 
 
-def stream_pickup_tumbling_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_pickup_tumbling_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Green trips per pickup zone in 1-minute windows of drop-off time.
 
     A 1-second watermark bounds the state; changed counts are upserted
     into a table keyed by (window_start, PULocationID).
     """
-    root = run_dir(spark, "pickup_tumbling")
+    root = root or run_dir(spark, "pickup_tumbling")
     green = msg.parse_green_json(msg.topic(_source(spark, base_dir), "green_trips")) \
         .filter(F.col("lpep_dropoff_datetime").isNotNull())
     counts = green.withWatermark("lpep_dropoff_datetime", "1 second").groupBy(
@@ -132,9 +137,9 @@ def stream_pickup_tumbling_upsert(spark: SparkSession, base_dir: str) -> DataFra
     return sink.current(spark)
 
 
-def stream_payment_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_payment_sessions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Delimited rides per payment type in 60-second-gap sessions of broker time."""
-    root = run_dir(spark, "payment_sessions")
+    root = root or run_dir(spark, "payment_sessions")
     rides = msg.parse_csv_rides(msg.topic(_source(spark, base_dir), "rides_csv"))
     sessions = rides.groupBy(F.session_window("timestamp", "60 seconds").alias("s"), "payment_type").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
@@ -144,9 +149,9 @@ def stream_payment_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink.current(spark).select("payment_type", "session_start", "session_end", "count")
 
 
-def stream_longest_streak(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_longest_streak(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Per zone pair, the most green trips in one 5-minute-gap session of drop-off time."""
-    root = run_dir(spark, "longest_streak")
+    root = root or run_dir(spark, "longest_streak")
     green = msg.parse_green_json(msg.topic(_source(spark, base_dir), "green_trips")).filter(
         F.col("lpep_dropoff_datetime").isNotNull() & F.col("PULocationID").isNotNull()
         & F.col("DOLocationID").isNotNull())
@@ -161,9 +166,9 @@ def stream_longest_streak(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("trips").cast("bigint").alias("longest_streak"))
 
 
-def stream_popular_destination_5min(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_popular_destination_5min(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Per 5 minutes of arrival time, the destinations with the most trips."""
-    root = run_dir(spark, "popular_destination")
+    root = root or run_dir(spark, "popular_destination")
     green = msg.parse_green_json(msg.topic(_source(spark, base_dir), "green_trips"))
     counts = green.groupBy(F.window("timestamp", "5 minutes").alias("w"), "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips")).select(
@@ -175,14 +180,15 @@ def stream_popular_destination_5min(spark: SparkSession, base_dir: str) -> DataF
     return top.filter("_rank = 1").select("window_start", "window_end", "DOLocationID", "trips")
 
 
-def stream_rides_pickup_join(spark: SparkSession, base_dir: str, tolerance_seconds: int = 660) -> DataFrame:
+def stream_rides_pickup_join(spark: SparkSession, base_dir: str, tolerance_seconds: int = 660,
+                             root: str | None = None) -> DataFrame:
     """Pair rides dropping off in a zone with pickups there close in time.
 
     Stream-stream inner join on the zone key; message times within 20
     minutes bound the join state through both watermarks, and the payload
     times must differ by less than ``tolerance_seconds``.
     """
-    root = run_dir(spark, "rides_pickup_join")
+    root = root or run_dir(spark, "rides_pickup_join")
     source = _source(spark, base_dir)
     rides = msg.parse_yellow_json(msg.topic(source, "rides")).select(
         F.col("partition").alias("ride_partition"), F.col("offset").alias("ride_offset"),
@@ -202,9 +208,9 @@ def stream_rides_pickup_join(spark: SparkSession, base_dir: str, tolerance_secon
     return spark.read.parquet(f"{root}/pairs")
 
 
-def stream_route_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_route_stats(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Trip-time statistics per directed zone pair, upserted, with zone names."""
-    root = run_dir(spark, "route_stats")
+    root = root or run_dir(spark, "route_stats")
     rides = msg.parse_yellow_json(msg.topic(_source(spark, base_dir), "rides")).filter(
         F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull())
     secs = F.unix_seconds("tpep_dropoff_datetime") - F.unix_seconds("tpep_pickup_datetime")
@@ -223,14 +229,14 @@ def stream_route_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         "min_trip_seconds", "max_trip_seconds", "trips")
 
 
-def stream_latest_dropoff_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_latest_dropoff_zones(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Keep the rides with the latest drop-off seen so far, with zone names.
 
     Each micro-batch combines the kept rows with its own and keeps those at
     the new maximum, so earlier rows are withdrawn when a later drop-off
     arrives.  Each batch's result is stored under its batch id.
     """
-    root = run_dir(spark, "latest_dropoff")
+    root = root or run_dir(spark, "latest_dropoff")
     rides = msg.parse_yellow_json(msg.topic(_source(spark, base_dir), "rides")).filter(
         F.col("tpep_dropoff_datetime").isNotNull()).select(
         "partition", "offset", "PULocationID", "DOLocationID",
@@ -255,9 +261,9 @@ def stream_latest_dropoff_zones(spark: SparkSession, base_dir: str) -> DataFrame
         "partition", "offset", "PULocationID", "DOLocationID", "pickup_zone", "dropoff_zone", "dropoff_time")
 
 
-def stream_key_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_key_changelog(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The new running count of its key for every 'rides' message."""
-    root = run_dir(spark, "key_changelog")
+    root = root or run_dir(spark, "key_changelog")
     rides = msg.topic(_source(spark, base_dir), "rides").select(
         "partition", "offset", F.col("key").cast("string").alias("key"))
     drain(key_changelog(rides).writeStream.format("parquet").option("path", f"{root}/changes")
@@ -284,16 +290,20 @@ def windowed_counts_with_lateness(spark: SparkSession, messages: DataFrame, root
 
 def stream_late_window_counts(spark: SparkSession, base_dir: str, root: str | None = None,
                               files_per_trigger: int | None = None) -> DataFrame:
-    """Counts per key in 10-second windows, accepting updates 5 seconds late."""
+    """Counts per key in 10-second windows, accepting updates 5 seconds late.
+
+    The number of messages dropped as too late is logged.
+    """
     root = root or run_dir(spark, "late_windows")
-    counts, _ = windowed_counts_with_lateness(
+    counts, dropped = windowed_counts_with_lateness(
         spark, msg.topic(_source(spark, base_dir, files_per_trigger), "rides"), root, 10, 5)
+    LOG.warning("%d late messages dropped", dropped)
     return counts
 
 
-def stream_state_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_state_expiry(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Counts per key in 1-minute windows; window state expires after an hour."""
-    root = run_dir(spark, "state_expiry")
+    root = root or run_dir(spark, "state_expiry")
     counts, _ = windowed_counts_with_lateness(spark, msg.topic(_source(spark, base_dir), "rides_csv"),
                                               root, 60, 3600)
     return counts
