@@ -34,7 +34,7 @@ BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
 #: Words whose encoding a task remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 16
 
 _DECODED_ROWS = 500
 
