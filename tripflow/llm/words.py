@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 #: Text bytes handled at once: bounds the working arrays of a task.
 PIECE_BYTES = 4_000_000
 
+_HASHED_BYTES = 1 << 17
+
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
@@ -137,7 +139,15 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
     def hashes(self) -> np.ndarray:
-        return rolling(_BYTE_CODES[self.data], self.starts, self.stops)
+        """A hash of each word, worked out stretch by stretch to hold few codes at once."""
+        found, at = np.empty(len(self), np.uint64), 0
+        while at < len(self):
+            begin = self.starts[at]
+            to = int(np.searchsorted(self.starts, begin + _HASHED_BYTES))
+            data = self.data[begin : self.stops[to - 1]]
+            found[at:to] = rolling(_BYTE_CODES[data], self.starts[at:to] - begin, self.stops[at:to] - begin)
+            at = to
+        return found
 
 
 def window_starts(words: Words, size: int) -> np.ndarray:
