@@ -23,6 +23,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Words whose encoding a task remembers.
 REMEMBERED = 1 << 16
 
+#: Text bytes handled at once.
+PIECE_BYTES = 1_000_000
+
 _DECODED_ROWS = 500
 
 _UNITS = re.compile(r" *[^ ]+| +")
@@ -126,6 +130,29 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _add_ids(batches: Iterator[pa.RecordBatch], pieces: Broadcast) -> Iterator[pa.RecordBatch]:
+    known = pieces.value.prepare()
+    for batch in wd.pieces(batches, most=PIECE_BYTES):
+        ids = [None if t is None else np.array(known.encode(t), np.int32) for t in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], [*batch.schema.names, "ids"])
+
+
+def _add_decoded(batches: Iterator[pa.RecordBatch], pieces: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, _DECODED_ROWS):
+            part = batch.slice(first, _DECODED_ROWS)
+            ids, at = part["ids"].flatten().to_numpy(), 0
+            texts: list[str | None] = []
+            for n in pc.list_value_length(part["ids"]).to_pylist():
+                texts.append(None if n is None else pieces.value.decode(ids[at : at + n].tolist()))
+                at += n or 0
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+
+
+def _shared_pieces(docs: DataFrame, model: str | None) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast(Pieces.from_file(model or default_model()))
+
+
 def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Add ``ids``, the encoded whole ``text``; a null text has none, an empty one no pieces.
 
@@ -133,40 +160,32 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
     session's own machine can read; its pieces travel to the tasks.
     """
     docs = docs.drop("ids")
-    pieces = docs.sparkSession.sparkContext.broadcast(Pieces.from_file(model or default_model()))
+    pieces = _shared_pieces(docs, model)
     kind = T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pieces.value.prepare()
-        for batch in wd.pieces(batches):
-            ids = [None if t is None else np.array(known.encode(t), np.int32) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], kind.names)
-
-    return docs.mapInArrow(run, kind)
+    return docs.mapInArrow(lambda batches: _add_ids(batches, pieces), kind)
 
 
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; replaces a column of that name."""
     encoded = encoded.drop("decoded")
-    pieces = encoded.sparkSession.sparkContext.broadcast(Pieces.from_file(model or default_model()))
+    pieces = _shared_pieces(encoded, model)
     kind = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())])
+    return encoded.mapInArrow(lambda batches: _add_decoded(batches, pieces), kind)
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, _DECODED_ROWS):
-                part = batch.slice(first, _DECODED_ROWS)
-                ids, at = part["ids"].flatten().to_numpy(), 0
-                texts: list[str | None] = []
-                for n in pc.list_value_length(part["ids"]).to_pylist():
-                    texts.append(None if n is None else pieces.value.decode(ids[at : at + n].tolist()))
-                    at += n or 0
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], kind.names)
+def encoded_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """Per document its ``ids``, their number, and whether they decode to its text.
 
-    return encoded.mapInArrow(run, kind)
+    Texts are encoded and decoded in one pass, so they enter Python only once.
+    """
+    pieces = _shared_pieces(docs, model)
 
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _add_decoded(_add_ids(batches, pieces), pieces):
+            same = pc.fill_null(pc.equal(batch["text"], batch["decoded"]), True)  # null if both are
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], same], ["doc_id", "ids", "round_trip"])
 
-def encoded_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Per document its ``ids``, their number, and whether they decode to its text."""
-    return decode(encode(docs.select("doc_id", "text"), model), model).select(
-        "doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
+    kind = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())])
+    return docs.select("doc_id", "text").mapInArrow(both_ways, kind).select(
+        "doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), "ids", "round_trip"
     )
