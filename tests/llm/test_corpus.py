@@ -10,7 +10,7 @@ import xxhash
 
 from pyspark.sql import functions as F
 
-from tripflow.llm import chats, components, contamination, digests, licenses, quality, scoring, sentencepiece, simhash, substrings, urls
+from tripflow.llm import chats, components, contamination, digests, licenses, mixing, quality, scoring, sentencepiece, simhash, substrings, urls
 
 PASSAGE = " ".join(f"w{i}" for i in range(30))
 
@@ -143,6 +143,13 @@ def test_word_count_scores(docs):
         assert found[d]["n_known"] == sum(w in train for w in ws) and found[d]["score"] < 0
 
 
+def test_context_counts_may_pass_32_bits():
+    counts, part = mixing.empty_counts(), np.zeros(2 << mixing.SEGMENT_BITS, np.int64)
+    part[:2] = 3 << 31, 1
+    mixing.put_segment(counts, 0, part.tobytes())
+    assert counts[0, 0].tolist() == [3 << 31, 1] and np.isfinite(mixing.Mixer(counts).predictions).all()
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert substrings.repeats_report(none).count() == simhash.near_duplicates(none).count() == 0
