@@ -143,11 +143,15 @@ def test_word_count_scores(docs):
         assert found[d]["n_known"] == sum(w in train for w in ws) and found[d]["score"] < 0
 
 
-def test_context_counts_may_pass_32_bits():
-    counts, part = mixing.empty_counts(), np.zeros(2 << mixing.SEGMENT_BITS, np.int64)
-    part[:2] = 3 << 31, 1
-    mixing.put_segment(counts, 0, part.tobytes())
-    assert counts[0, 0].tolist() == [3 << 31, 1] and np.isfinite(mixing.Mixer(counts).predictions).all()
+def test_context_counts_are_exact_beyond_32_bits():
+    # Two runs that differ in the byte furthest back, and many others beside them.
+    run = np.append(np.array([0x626564636261, 0x636564636262], np.uint64), np.random.default_rng(4).integers(0, 1 << 48, 300_000, dtype=np.uint64))
+    n = np.append([3 << 31, 1], np.ones(300_000, np.int64))
+    near = mixing.NearRuns(*mixing.add_up(mixing.near_codes(run), n))
+    found = {int(k): counts[..., i] for here, counts in mixing.context_counts(run, n, near) for i, k in enumerate(here) if k < 2}
+    # The last bit of "b" and "c" tells them apart; four bytes before are the same.
+    assert found[0][3, 7].tolist() == found[1][3, 7].tolist() == [3 << 31, 1]
+    assert found[0][4, 7].tolist() == [3 << 31, 0] and found[1][4, 7].tolist() == [0, 1]
 
 
 def test_empty_table(spark, docs):

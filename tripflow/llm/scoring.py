@@ -4,6 +4,10 @@ Word counts of the training texts meet the documents' words in buckets: each
 bucket counts its words over the corpus and returns, for every document, what
 they add to its score.  The few words that stand in most texts would crowd their
 buckets, so they are counted apart and held by every task.
+
+Runs of bytes, which the mixing model judges (see ``mixing``), meet in buckets
+too: each part of the documents sends its different runs and gets their
+probabilities back.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,11 @@ from tripflow.llm.components import stored
 COMMON_WORDS = 4096
 COMMON_TEXTS = 2000
 
+#: Text bytes of the documents whose runs are listed together, about.
+PART_BYTES = 8_000_000
+
+RUN_BYTES = mixing.REACH + 1
+
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in wd.pieces(batches):
@@ -105,24 +115,104 @@ def _sum_scores(part: pa.Table) -> pa.Table:
     })
 
 
-def train_mixer(trained: DataFrame, sample: DataFrame) -> mixing.Mixer:
-    """A mixer with the counts of all training texts and weights from the sample's."""
-    segments = trained.select("text").mapInArrow(mixing.count_bits, "segment int, counts binary").repartition("segment")
-    counts = mixing.empty_counts()
-    for row in segments.mapInArrow(mixing.add_segments, "segment int, counts binary").toLocalIterator():
-        mixing.put_segment(counts, row["segment"], row["counts"])
-    mixer = mixing.Mixer(counts)
-    texts = pa.array([r["text"] for r in sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(mixing.WEIGHT_TEXTS).collect()], pa.string())
-    for part in wd.pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
-        mixer.learn(part["text"])
-    return mixer
+def _pack_runs(run: np.ndarray) -> bytes:
+    return run.view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES].tobytes()
+
+
+def _unpack_runs(data: bytes) -> np.ndarray:
+    run = np.zeros((len(data) // RUN_BYTES, 8), np.uint8)
+    run[:, :RUN_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, RUN_BYTES)
+    return run.view(np.uint64).ravel()
+
+
+def _runs_of_part(buckets: int) -> Callable:
+    def runs(docs: pa.Table) -> pa.Table:
+        """The different runs of a part of the documents by bucket, with their training counts."""
+        run, n = _part_runs(docs)
+        bucket = mixing.run_buckets(run, buckets)
+        order = np.argsort(bucket, kind="stable")
+        found = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+        return pa.table({
+            "part": pa.array([docs["part"][0].as_py()] * len(found), pa.int32()),
+            "bucket": pa.array([bucket[p[0]] for p in found], pa.int32()),
+            "runs": pa.array([_pack_runs(run[p]) for p in found], pa.binary()),
+            "n": pa.array([wd.pack(n[p]) for p in found], pa.binary()),
+        })
+
+    return runs
+
+
+def _part_runs(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    run, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in wd.pieces(iter(docs.to_batches()), most=mixing.PIECE_BYTES):
+        more, starts = mixing.text_runs(batch["text"])
+        trained = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(starts))
+        run, n = mixing.add_up(np.concatenate([run, more]), np.concatenate([n, trained]))
+    return run, n
+
+
+def _bucket_runs(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of all blocks one behind the other, and their counts."""
+    runs = [_unpack_runs(b) for b in blocks["runs"].to_pylist()]
+    return np.concatenate(runs), np.concatenate([wd.unpack(b, len(r)) for b, r in zip(blocks["n"].to_pylist(), runs)])
+
+
+def _joined_runs(blocks: pa.Table) -> pa.Table:
+    run, n = mixing.add_up(*_bucket_runs(blocks))
+    return pa.table({"runs": pa.array([_pack_runs(run)], pa.binary()), "n": pa.array([wd.pack(n)], pa.binary())})
+
+
+def _near_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        run, n = _bucket_runs(batch)
+        code, n = mixing.add_up(mixing.near_codes(run), n)
+        yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n)], ["code", "n"])
+
+
+def fit_mixer(joined: DataFrame, near: Broadcast) -> mixing.Mixer:
+    """A mixer fitted to all training bytes; ``joined`` has the runs of a bucket in each row."""
+
+    def sums(mixer: mixing.Mixer) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(0)
+            for batch in batches:
+                for k in range(batch.num_rows):
+                    found = mixer.sums(*_bucket_runs(batch.slice(k, 1)), near.value).ravel()
+                    total = total + found if len(total) else found
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "total"])
+
+        # As many rows as a mixer has sums.
+        rows = joined.mapInArrow(run, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).collect()
+        found = np.zeros(mixing.SUMS)
+        for r in rows:
+            found.ravel()[r["place"]] = r["total"]
+        return found
+
+    return mixing.fit(sums)
+
+
+def _run_values(mixer: mixing.Mixer, near: Broadcast) -> Callable:
+    def values(blocks: pa.Table) -> pa.Table:
+        """The log10 probability of each run of each block, in the block's order."""
+        run, n = _bucket_runs(blocks)
+        different, which = np.unique(run, return_inverse=True)
+        found = mixer.log10(different, np.bincount(which, n).astype(np.int64), near.value).astype(np.float32)[which]
+        ends = np.cumsum([len(b) // RUN_BYTES for b in blocks["runs"].to_pylist()])
+        return pa.table({"part": blocks["part"], "bucket": blocks["bucket"], "logs": pa.array([v.tobytes() for v in np.split(found, ends[:-1])], pa.binary())})
+
+    return values
 
 
-def _text_scores(common: np.ndarray, counts: np.ndarray, texts: int, shared) -> Callable:
+def _text_scores(common: np.ndarray, counts: np.ndarray, texts: int, buckets: int) -> Callable:
     logs = np.log10(counts + 1)
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in wd.pieces(batches, most=mixing.PIECE_BYTES):
+    def scores(docs: pa.Table, values: pa.Table) -> pa.Table:
+        run, _ = _part_runs(docs)
+        value = np.zeros(len(run))
+        # Values come by bucket, in the order of the runs.
+        value[np.argsort(mixing.run_buckets(run, buckets), kind="stable")] = np.frombuffer(b"".join(values.sort_by("bucket")["logs"].to_pylist()), np.float32)
+        found = []
+        for batch in wd.pieces(iter(docs.to_batches()), most=mixing.PIECE_BYTES):
             words = wd.Words(batch["text"], wd.NOT_SPACE, lower=True)
             known, total = np.full(batch.num_rows, int(texts > 0)), np.full(batch.num_rows, np.log10(texts + 1))
             if len(common):
@@ -131,10 +221,14 @@ def _text_scores(common: np.ndarray, counts: np.ndarray, texts: int, shared) ->
                 here = common[at] == h
                 known += np.bincount(words.rows[here], counts[at[here]] > 0, batch.num_rows).astype(np.int64)
                 total += np.bincount(words.rows[here], logs[at[here]], batch.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array(words.counts + 1), pa.array(known), pa.array(total), pa.array(shared.value.score(batch["text"]))],
+            each, starts = mixing.text_runs(batch["text"])
+            each = pa.array(each).dictionary_encode()
+            each = value[np.searchsorted(run, each.dictionary.to_numpy())][each.indices.to_numpy()]
+            found.append(pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["held_out"], pa.array(words.counts + 1), pa.array(known), pa.array(total), pa.array(np.add.reduceat(each, starts[:-1]))],
                 ["doc_id", "held_out", "n_tokens", "known", "logs", "score"],
-            )
+            ))
+        return pa.Table.from_batches(found)
 
     return scores
 
@@ -176,9 +270,18 @@ def score_texts(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     )
     different = (rare.filter("doc_id is null").select("rare_known").first() or [0])[0] + int((counts > 0).sum()) + int(texts > 0)
 
-    shared = spark.sparkContext.broadcast(train_mixer(trained, sample))
-    scored = docs.mapInArrow(
-        _text_scores(common, counts, texts, shared), "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double"
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(buckets, -(-size // PART_BYTES))
+    part = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(parts)).cast("int")
+    dealt = docs.withColumn("part", part)
+    blocks = stored(dealt.groupBy("part").applyInArrow(_runs_of_part(buckets), "part int, bucket int, runs binary, n binary"), "text-runs")
+    joined = stored(blocks.groupBy("bucket").applyInArrow(_joined_runs, "runs binary, n binary"), "joined-runs")
+    # As many rows as there are different runs of three bytes.
+    codes = joined.mapInArrow(_near_runs, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    near = spark.sparkContext.broadcast(mixing.NearRuns(codes["code"].to_numpy().astype(np.uint64), codes["n"].to_numpy()))
+    values = blocks.groupBy("bucket").applyInArrow(_run_values(fit_mixer(joined, near), near), "part int, bucket int, logs binary")
+    scored = dealt.groupBy("part").cogroup(values.groupBy("part")).applyInArrow(
+        _text_scores(common, counts, texts, buckets), "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double"
     )
     each = float(np.log10(tokens + different + 1))
     return scored.join(rare, "doc_id", "left").select(
