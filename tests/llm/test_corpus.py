@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -154,6 +155,18 @@ def test_context_counts_are_exact_beyond_32_bits():
     assert found[0][4, 7].tolist() == [3 << 31, 0] and found[1][4, 7].tolist() == [0, 1]
 
 
+def test_mixing_weights_come_from_every_training_byte():
+    # Made up: one kind of text 300 times, and a rare one whose bytes must count too.
+    common, rare = mixing.text_runs(pa.array(["the same words again"] * 300))[0], mixing.text_runs(pa.array(["0101 1010 0110"]))[0]
+    run, n = mixing.add_up(np.append(common, rare), np.ones(len(common) + len(rare)))
+    near = mixing.NearRuns(*mixing.add_up(mixing.near_codes(run), n))
+    bucket = mixing.run_buckets(run, 3)
+    whole, dealt = mixing.Mixer().sums(run, n, near), sum(mixing.Mixer().sums(run[bucket == b], n[bucket == b], near) for b in range(3))
+    assert np.allclose(whole, dealt) and whole[:, -mixing._STEPS :].sum() == 8 * (len(common) + len(rare))
+    fitted = mixing.fit(lambda mixer: mixer.sums(run, n, near))
+    assert fitted.sums(run, n, near)[:, 0].sum() < whole[:, 0].sum()
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert substrings.repeats_report(none).count() == simhash.near_duplicates(none).count() == 0
