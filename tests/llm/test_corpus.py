@@ -127,6 +127,18 @@ def test_quality_accepts_everything_without_labels(spark, docs):
     assert quality.classify(docs, labels).filter("accepted").count() == len(TEXTS)
 
 
+def test_a_toxic_passage_in_a_fluent_text_is_rejected(spark):
+    # Made up: fluent texts, some of which insult the reader once.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(PASSAGE.split(), 300)) for _ in range(400)]
+    texts = [t + " you worthless idiot " + t if k % 4 == 0 else t + " " + t for k, t in enumerate(texts)]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = docs.filter("doc_id < 300").selectExpr("doc_id", "1 as quality", "int(doc_id % 4 = 0) as toxic")
+    found = _rows(quality.quality_report(docs, labels))
+    assert not any(found[k]["accepted"] for k in range(0, 400, 4))
+    assert sum(found[k]["accepted"] for k in range(400) if k % 4) > 280
+
+
 def test_likeness_bounds(docs):
     found = digests.compare_texts(docs.select("doc_id", "text", F.col("text").alias("edited"), F.lit(7).cast("long").alias("next_id")))
     found = _rows(found)
