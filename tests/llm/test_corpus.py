@@ -93,6 +93,14 @@ def test_licenses(docs):
     assert (found[9]["labels"], found[9]["first_word"], found[3]["labels"], found[3]["first_word"]) == ("cc-by", 1, "", None)
 
 
+def test_license_statements_may_wrap_but_not_scatter(spark):
+    # Made up: the usual header in lines, and its words spread over a long line.
+    header = "x " * 17 + "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    spread = (" filler" * 40).join("released under the mit license".split())
+    found = _rows(licenses.find_licenses(spark.createDataFrame([(1, header), (2, spread), (3, ""), (4, header)], "doc_id long, text string")))
+    assert [found[k]["labels"] for k in (1, 2, 3, 4)] == ["bsd", "", "", "bsd"] and found[1]["score"] == 1
+
+
 def test_pieces_decode_to_the_text(docs):
     assert sentencepiece.encoded_documents(docs).filter("not round_trip").count() == 0
     known = sentencepiece.Pieces.from_file(sentencepiece.default_model()).prepare()

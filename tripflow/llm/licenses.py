@@ -1,16 +1,19 @@
 """License statements in documents, found by an exact set-similarity join.
 
-Lines of text are joined with license templates: a line matches if it contains
-at least ``threshold`` of a template's different words.  Words are ordered by
-their frequency in the whole corpus, rarest first.  A matching line must hold one
-of a template's rarest words (prefix filter), have enough different words at all
-(length filter), and still have enough behind the first one they share
-(positional filter); only what passes all three is counted in full.
+Passages are joined with license templates, across line breaks: a passage of twice
+a template's length matches if it contains at least ``threshold`` of the template's
+different words.  Passages are looked for in overlapping blocks, so that each lies
+whole in one.  Words are ordered by their frequency in the whole corpus, rarest
+first.  A block with a match must hold one of a template's rarest words (prefix
+filter), have enough different words at all (length filter), and still have enough
+behind the first one they share (positional filter); only in what passes all three
+are the passages counted.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +46,22 @@ TEMPLATES = {
 }
 
 
+def _most_within(place: np.ndarray, word: np.ndarray, wanted: np.ndarray, span: int) -> int:
+    """The most different wanted words in any ``span`` consecutive places."""
+    here = np.isin(word, wanted)
+    place, word = place[here].tolist(), word[here].tolist()
+    held, most, first = Counter(), 0, 0
+    for at, w in zip(place, word):
+        held[w] += 1
+        while place[first] <= at - span:
+            held[word[first]] -= 1
+            if not held[word[first]]:
+                del held[word[first]]
+            first += 1
+        most = max(most, len(held))
+    return most
+
+
 class Templates:
     """Templates as sets of word numbers, counted from the corpus's rarest word."""
 
@@ -57,29 +76,48 @@ class Templates:
         rarest_first = np.lexsort((wanted, seen))
         self.codes, self.rank = wanted, np.argsort(rarest_first)
         self.labels = list(templates.values())
+        self.lengths = [len(t.split()) for t in templates]
         self.sets = [np.sort(self.rank[np.searchsorted(wanted, s)]) for s in sets]
         self.needed = [math.ceil(threshold * len(s) - 1e-9) for s in sets]
 
-    def matches(self, block: np.ndarray, codes: np.ndarray, n_blocks: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        """Each template's label, the blocks that match it and their containment."""
+    def matches(self, words: wd.Words, codes: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """Each template's label, the texts with passages that match it and the passages' containment."""
         at = np.searchsorted(self.codes, codes).clip(max=len(self.codes) - 1)
-        known = self.codes[at] == codes
-        # Each block's different template words, rarest first.
-        pairs = np.unique(block[known] * len(self.codes) + self.rank[at[known]])
-        block, word = np.divmod(pairs, len(self.codes))
+        known = np.flatnonzero(self.codes[at] == codes)
+        rank, row = self.rank[at[known]], words.rows[known]
+        place = known - words.first[row]
+        blocks = {}
+        for span in {2 * n for n in self.lengths}:
+            # Stretches of a passage's length, numbered through all texts; a block is two of them.
+            starts = np.cumsum(np.append(0, words.counts // span + 2))
+            stretch = starts[row] + place // span + 1
+            blocks[span] = starts, stretch, self._words_of_blocks(np.concatenate([stretch, stretch - 1]), np.tile(rank, 2), starts[-1])
+        for label, length, same, needed in zip(self.labels, self.lengths, self.sets, self.needed):
+            starts, stretch, found = blocks[2 * length]
+            block = self._matching(*found, same, needed)
+            first, stop = np.searchsorted(stretch, block), np.searchsorted(stretch, block + 1, "right")
+            most = np.array([_most_within(known[a:b], rank[a:b], same, 2 * length) for a, b in zip(first, stop)], np.int64)
+            whole = most >= needed
+            yield label, np.searchsorted(starts, block[whole], "right") - 1, most[whole] / len(same)
+
+    def _words_of_blocks(self, block: np.ndarray, rank: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each block's different template words, rarest first."""
+        return *np.divmod(np.unique(block * len(self.codes) + rank), len(self.codes)), n_blocks
+
+    @staticmethod
+    def _matching(block: np.ndarray, word: np.ndarray, n_blocks: int, words: np.ndarray, needed: int) -> np.ndarray:
+        """Blocks with enough of a template's words."""
         size = np.bincount(block, minlength=n_blocks)
         place = np.arange(len(block)) - np.searchsorted(block, block)
-        for label, words, needed in zip(self.labels, self.sets, self.needed):
-            prefix = words[: len(words) - needed + 1]
-            first = np.flatnonzero(np.isin(word, prefix))
-            first = first[np.unique(block[first], return_index=True)[1]]
-            left = np.minimum(len(words) - np.searchsorted(words, word[first]), size[block[first]] - place[first])
-            open_ = np.zeros(n_blocks, bool)
-            open_[block[first][(left >= needed) & (size[block[first]] >= needed)]] = True
-            here = open_[block] & np.isin(word, words)
-            shared = np.bincount(block[here], minlength=n_blocks)
-            found = np.flatnonzero(shared >= needed)
-            yield label, found, shared[found] / len(words)
+        prefix = words[: len(words) - needed + 1]
+        first = np.flatnonzero(np.isin(word, prefix))
+        first = first[np.unique(block[first], return_index=True)[1]]
+        left = np.minimum(len(words) - np.searchsorted(words, word[first]), size[block[first]] - place[first])
+        open_ = np.zeros(n_blocks, bool)
+        open_[block[first][(left >= needed) & (size[block[first]] >= needed)]] = True
+        here = open_[block] & np.isin(word, words)
+        shared = np.bincount(block[here], minlength=n_blocks)
+        return np.flatnonzero(shared >= needed)
 
 
 def _phrase_starts(words: wd.Words, codes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -92,13 +130,13 @@ def _phrase_starts(words: wd.Words, codes: np.ndarray, phrase: np.ndarray) -> np
 def find_licenses(
     docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """License labels of each document, from phrases and from similar lines.
+    """License labels of each document, from phrases and from similar passages.
 
     Returns ``doc_id``; ``n_words``; ``n_base``, the places where a phrase
     stands, with the positions ``first_word`` and ``last_word`` of the first and
     last of them (null if none); ``base_labels`` of the phrases; ``labels``,
     which adds those of matching templates; and ``score``, the largest part of a
-    matching template that one line holds, or 0.  Words are runs of letters and
+    matching template that one passage holds, or 0.  Words are runs of letters and
     digits, A-Z in lower case; labels are sorted and joined by commas.  A null
     text has no words.
     """
@@ -123,15 +161,9 @@ def find_licenses(
             some = n_base > 0
             first, last = np.zeros(n, np.int64), np.zeros(n, np.int64)
             first[some], last[some] = at[(stops - n_base)[some]], at[stops[some] - 1]
-            # Lines are numbered through all texts; each text starts a new one.
-            breaks = np.concatenate([np.flatnonzero(words.data == 0x0A), words.offsets[:-1]])
-            breaks.sort()
-            line = np.searchsorted(breaks, words.starts, "right")
-            of_line = np.zeros(len(breaks) + 1, np.int64)
-            of_line[line] = row
-            for label, lines, part in known.matches(line, codes, len(breaks) + 1):
-                np.maximum.at(score, of_line[lines], part)
-                for r in np.unique(of_line[lines]):
+            for label, rows, part in known.matches(words, codes):
+                np.maximum.at(score, rows, part)
+                for r in np.unique(rows):
                     more[r].add(label)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"],
