@@ -124,6 +124,12 @@ def test_url_rules_and_nulls(spark):
     assert [found[k]["verdict"] for k in range(3)] == ["block", "allow", "block"] and found[3]["host"] == found[4]["path"] == ""
 
 
+def test_a_template_without_labels_is_judged_by_other_hosts(spark):
+    given = [f"http://shop{k}.com/de/{k}" for k in range(30)] + ["http://pills.net/de/5", "http://pills.net/fr/5"] + [f"http://shop{k}.com/fr/{k}" for k in range(30)]
+    found = _rows(urls.filter_urls(spark.createDataFrame(list(enumerate(given)), "page_id int, url string")), "page_id")
+    assert (found[30]["rule"], found[30]["verdict"], found[31]["verdict"]) == (None, "block", "allow")
+
+
 def test_every_context_has_a_probability_distribution():
     grams = np.unique(np.random.default_rng(1).integers(0, quality.SYMBOLS**quality.ORDER, 5000))
     p = 2.0 ** quality.kneser_ney(grams, np.arange(len(grams)) % 5 + 1)
