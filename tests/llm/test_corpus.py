@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tripflow.llm import chats, components, contamination, digests, licenses, mixing, quality, scoring, sentencepiece, simhash, substrings, urls
+from tripflow.llm import words as wd
 
 PASSAGE = " ".join(f"w{i}" for i in range(30))
 
@@ -48,6 +49,11 @@ def test_repeated_windows_go_everywhere_but_first(docs):
         assert found[doc]["kept_sha256"] == hashlib.sha256(kept.encode()).hexdigest()
 
 
+def test_hashes_that_differ_in_their_highest_bits_stay_apart():
+    h = np.array([5, 5 | 1 << 56, 5 | 1 << 63], np.uint64)
+    assert wd.unpack_hashes(wd.pack_hashes(h)).tolist() == h.tolist()
+
+
 def test_removal_keeps_white_space_and_columns(docs):
     found = _rows(substrings.remove_repeats(docs))
     assert found[2]["text"] == "Other\nwords tail" and found[3]["text"] is None and found[6]["text"] == TEXTS[5][1]

@@ -6,9 +6,9 @@ words start earlier; a document's repeated windows then merge into the longest
 possible stretches, which are cut out.
 
 A window's bucket comes from a second, independent hash, so the bits that tell
-windows apart grow with the number of buckets: 56 plus the bucket's.  With the
-default of two buckets a shuffle partition, a wrong match is expected once in
-several hundred runs over 100 million windows.
+windows apart grow with the number of buckets: 64 plus the bucket's.  With 400
+buckets, a wrong match is expected once in several hundred runs over 5 billion
+windows.
 """
 
 from __future__ import annotations

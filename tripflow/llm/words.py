@@ -96,14 +96,11 @@ def unpack(data: bytes, n: int) -> np.ndarray:
 
 
 def pack_hashes(h: np.ndarray) -> bytes:
-    """The lower 56 bits of each hash."""
-    return h.view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+    return h.astype("<u8").tobytes()
 
 
 def unpack_hashes(data: bytes) -> np.ndarray:
-    h = np.zeros((len(data) // 7, 8), np.uint8)
-    h[:, :7] = np.frombuffer(data, np.uint8).reshape(-1, 7)
-    return h.view(np.uint64).ravel()
+    return np.frombuffer(data, "<u8")
 
 
 class Words:
