@@ -147,7 +147,10 @@ def _part_runs(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     for batch in wd.pieces(iter(docs.to_batches()), most=mixing.PIECE_BYTES):
         more, starts = mixing.text_runs(batch["text"])
         trained = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), np.diff(starts))
-        run, n = mixing.add_up(np.concatenate([run, more]), np.concatenate([n, trained]))
+        # Most runs repeat: those left by a hash table are quickly sorted.
+        found = pa.array(more).dictionary_encode()
+        more = found.dictionary.to_numpy()
+        run, n = mixing.add_up(np.concatenate([run, more]), np.concatenate([n, np.bincount(found.indices.to_numpy(), trained, len(more))]))
     return run, n
 
 
