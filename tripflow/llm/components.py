@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tripflow import session
 
+#: Keys that are joined without a shuffle.
+COMMON = 1000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table that later steps read more than once; cuts its lineage.
@@ -19,6 +22,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_common(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on a key that very many rows of ``left`` may share.
+
+    ``right`` has one row for each key, and in ``n`` how common it is.  The rows of
+    the COMMON most common keys are sent to every task; only other keys are
+    shuffled.  ``n`` is not in the result.
+    """
+    wanted = [key, *(c for c in right.columns if c not in (key, "n"))]
+    common = F.broadcast(right.orderBy(F.desc("n"), key).limit(COMMON).select(wanted))
+    rest = left.join(common.select(key), key, "left_anti").join(right.select(wanted), key, "left")
+    return left.join(common, key).unionByName(rest)
+
+
 def _to_smallest(links: DataFrame, hub: str, leaf: str) -> DataFrame:
     """Tie each hub's leaves, and the hub, to the smallest of them all."""
     least = links.groupBy(F.col(hub).alias("hub")).agg(F.least(F.min(leaf), F.first(hub)).alias("least"))

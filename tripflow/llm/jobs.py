@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import contamination, licenses, quality, scoring, sentencepiece, simhash, substrings, urls
+from tripflow.llm import audits, centroids, contamination, licenses, minhash, quality, scoring, sentencepiece, simhash, substrings, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under models of six sevenths of the documents."""
     return scoring.held_out_scores(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each complete embedding, and how tight the clusters are."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with similar sets of word pairs, and which one to keep."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes in each order that they could run in, by source."""
+    return audits.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
