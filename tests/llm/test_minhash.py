@@ -75,3 +75,12 @@ def test_common_keys_join_like_others(spark):
     right = left.filter("key is not null and key != 9").groupBy("key").count().withColumnRenamed("count", "n").selectExpr("key", "n", "key * 2 as twice")
     found = {r.row: r.twice for r in join_common(left, right, "key").collect()}
     assert found == {r.row: None if r.key in (None, 9) else 2 * r.key for r in left.collect()}
+
+
+def test_regions_of_many_blocks(spark, monkeypatch):
+    """Made up for the test: a crowd whose sets are dealt into several blocks."""
+    monkeypatch.setattr(minhash, "BLOCK", 1500)
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(100)]
+    rows = [(k, _edited(base, rng.randrange(3, 14), rng)) for k in range(90)]
+    assert _found(minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == _groups(rows)

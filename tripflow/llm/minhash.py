@@ -13,11 +13,11 @@ crowds of copies lose no link, though not all of their pairs are formed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm import words as wd
@@ -39,8 +39,8 @@ NEIGHBOURS = 16
 #: at the limit of similarity.
 ALIKE_BITS = 154
 
-#: Parts that the sets of a region are dealt into when they are compared again.
-PARTS = 16
+#: Shingles in a block of sets when those of a region are compared again.
+BLOCK = 2_000_000
 
 _HASHES = TREES * DEPTH
 _FACTORS = np.random.default_rng(12).integers(0, 2**63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -124,7 +124,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y)), pa.array(equal.astype(np.int32))], ["a", "b", "equal"])
 
 
-def _confirmed(similarity: int):
+def _confirmed(similarity: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = np.zeros(batch.num_rows, bool)
@@ -149,24 +149,53 @@ def _with_root(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn(name, F.coalesce(name, "node"))
 
 
-def _apart(members: DataFrame) -> DataFrame:
-    """Alike pairs of a region that no confirmed links connect.
+def _links_between(similarity: int) -> Callable:
+    """Links from some sets to groups that they are not in yet, one for each group."""
+    def run(few: pa.Table, every: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in every["shingles"]]
+        sizes, roots, nodes = np.array([len(s) for s in sets]), every["root"].to_numpy(), every["node"].to_numpy()
+        flat, owner = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(flat)
+        flat, owner = flat[order], owner[order]
+        a, b = [], []
+        for node, root, wanted in zip(few["node"].to_pylist(), few["root"].to_pylist(), few["shingles"]):
+            wanted = np.frombuffer(wanted.as_buffer(), np.uint64)
+            begin, end = np.searchsorted(flat, wanted), np.searchsorted(flat, wanted, "right")
+            n = end - begin
+            held = owner[np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            both = np.bincount(held, minlength=len(sets))
+            alike = np.flatnonzero((100 * both >= similarity * (len(wanted) + sizes - both)) & (roots != root))
+            found = nodes[alike[np.unique(roots[alike], return_index=True)[1]]]
+            a.extend([node] * len(found))
+            b.extend(found.tolist())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    All but the region's largest group look for partners among all of its sets,
-    which are dealt into parts so that a large region keeps many tasks busy.
+    return run
+
+
+def _links_apart(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links within a region between groups that no confirmed links connect yet.
+
+    All sets but those of the region's largest group are held against all sets of
+    the region.  Both are dealt into blocks of a bounded size, so a task has two.
     """
-    sizes = members.groupBy("region", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("region").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("n"))
-    open_ones = join_common(members, largest.filter("groups > 1"), "region").filter("largest is not null")
-    columns = ["node", "root", "n_shingles", *_WIDE]
-    few = open_ones.filter("root != largest").select("region", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), F.struct(*columns).alias("x"))
-    many = open_ones.select("region", F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int").alias("part"), "largest", F.struct(*columns).alias("y"))
-    equal = _HASHES - sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _WIDE), F.lit(0))
-    small, large = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    once: Column = (F.col("y.root") == F.col("largest")) | (F.col("x.node") > F.col("y.node"))
-    return few.join(many, ["region", "part"]).filter(
-        (F.col("x.root") != F.col("y.root")) & once & (100 * small >= SIMILARITY * large) & (equal >= ALIKE_BITS)
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    sizes = members.groupBy("region", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    regions = sizes.groupBy("region").agg(
+        F.max_by("root", F.struct("n", "root")).alias("largest"), F.max(F.struct("n", "root", "size"))["size"].alias("most"),
+        F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    blocks = regions.filter("groups > 1").select(
+        "region", "largest", "n", F.ceil(F.col("size") / BLOCK).alias("every"), F.ceil((F.col("size") - F.col("most")) / BLOCK).alias("few"))
+    rows = join_common(members.select("node", "region", "root"), blocks, "region").filter("largest is not null").join(sets, "node")
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("node"), F.col(own)).alias(f"{own}_block")
+        # New names for the columns, as both sides come from the same rows.
+        columns = [F.col(c).alias(c) for c in ("region", "node", "root", "shingles")]
+        return df.select(*columns, block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"))
+
+    keys = ["region", "few_block", "every_block"]
+    return dealt(rows.filter("root != largest"), "few", "every").groupBy(*keys).cogroup(
+        dealt(rows, "every", "few").groupBy(*keys)).applyInArrow(_links_between(similarity), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -199,12 +228,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int
     ends = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     members = stored(_with_root(nodes.join(ends, "node").select("node", "doc_id", "n_shingles", *_WIDE), edges, "region"), "set-regions")
     # A repeated id may bring other texts along; they are joined by their own nodes.
-    texts = docs.join(members.select("doc_id"), "doc_id", "left_semi").select("text")
+    # Members are a share of all documents, too many to send to every task.
+    texts = docs.join(members.select("doc_id").hint("merge"), "doc_id", "left_semi").select("text")
     sets = stored(texts.mapInArrow(lambda b: _set_rows(b, size), "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
 
     closest = edges.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
     links = stored(_confirm(closest, sets, similarity), "set-links")
-    rest = _confirm(_apart(_with_root(members, links, "root")), sets, similarity)
+    rest = _links_apart(_with_root(members, links, "root"), sets, similarity)
     groups = stored(_with_root(members.select("node", "doc_id"), links.union(rest), "root"), "set-groups")
     first = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
     named = nodes.join(join_common(groups, first, "root").select("node", "component_id"), "node", "left").select(

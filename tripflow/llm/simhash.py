@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripflow.llm import words as wd
-from tripflow.llm.components import smallest_reachable, stored
+from tripflow.llm.components import join_common, smallest_reachable, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -155,16 +155,16 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int =
     """
     buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prints = stored(fingerprints(docs, size), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).filter("doc_id is not null")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).filter("doc_id is not null")
     links = (
         distinct.mapInArrow(_grid_cells(distance, buckets), "bucket int, cell long, fingerprint long, doc_id long")
         .groupBy("bucket").applyInArrow(_links_of_bucket(distance), "a long, b long")
     )
     roots = smallest_reachable(links)
     groups = distinct.join(roots, distinct["doc_id"] == roots["node"], "left").select(
-        "fingerprint", F.coalesce("root", "doc_id").alias("component_id")
+        "fingerprint", "n", F.coalesce("root", "doc_id").alias("component_id")
     )
-    return prints.join(groups, "fingerprint", "left").select(
+    return join_common(prints, groups, "fingerprint").select(
         "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     )
 
