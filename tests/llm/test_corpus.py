@@ -99,6 +99,32 @@ def test_licenses(docs):
     assert (found[9]["labels"], found[9]["first_word"], found[3]["labels"], found[3]["first_word"]) == ("cc-by", 1, "", None)
 
 
+def test_licenses_are_told_from_their_relatives(spark):
+    """Made up: statements that share most words with one of another license."""
+    texts = {
+        "released under the BSD license": "", "Released under the Apache License": "apache", "licensed under CC BY 4.0": "cc-by",
+        "this work is licensed under the GNU General Public License version 2": "gpl",
+        "this work is licensed under the GNU General Public License version 3": "gpl,gpl-3.0", "licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "Licensed under the Apache License,\n# Version 2.0": "apache,apache-2.0", "x " * 99 + "source code must retain the above copyright\n * notice, this list of conditions and the following disclaimer": "bsd"}
+    found = _rows(licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[k]["labels"] for k in range(len(texts))] == list(texts.values())
+
+
+def test_columns_of_any_name_survive(spark):
+    names = ["_lang", "_part", "part", "_hit", "low", "high", "its_lang", "toxicity", "lang"]
+    docs = spark.createDataFrame([(1, "some text", *names), (None, None, *names)], f"doc_id long, text string, {', '.join(f'{n} string' for n in names)}")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    items = spark.createDataFrame([(1, "some text")], "item_id long, text string")
+    for found in (quality.classify(docs, labels), substrings.remove_repeats(docs), contamination.find_contamination(docs, items)):
+        assert found.columns[:len(docs.columns)] == docs.columns
+        assert [[r[n] for n in names] for r in found.collect()] == [names, names]
+
+
+def test_repeated_next_texts_add_no_rows(spark):
+    texts = spark.createDataFrame([(1, 2, "a b c", "a"), (2, 2, "x", "y"), (2, None, "z", "z")], "doc_id long, next_id long, text string, edited string")
+    assert digests.compare_texts(texts).count() == 3
+
+
 def test_license_statements_may_wrap_but_not_scatter(spark):
     # Made up: the usual header in lines, and its words spread over a long line.
     header = "x " * 17 + "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"

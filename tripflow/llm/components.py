@@ -22,6 +22,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores behind it as make it new to the table."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
 def join_common(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join on a key that very many rows of ``left`` may share.
 

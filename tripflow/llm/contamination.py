@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.llm import words as wd
+from tripflow.llm.components import unused
 
 WINDOW = 13
 
@@ -142,13 +143,15 @@ def find_contamination(docs: DataFrame, tests: DataFrame, size: int = WINDOW) ->
     texts have no words; items without words match nothing; items that share an
     id count once, as do those without one, under the id ''.
     """
-    docs = docs.drop(*_FOUND.names, "contaminated")
+    docs = docs.drop(*_FOUND.names[:-1], "contaminated")
+    hits_name = unused(docs, _FOUND.names[-1])
+    new = T.StructType([*_FOUND.fields[:-1], T.StructField(hits_name, T.BinaryType())])
     own = len(docs.columns)
     tests = tests.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, math.ceil(total / TEST_BYTES))
-    kind = T.StructType([*docs.schema.fields, *_FOUND.fields])
-    found = docs.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in _FOUND))
+    kind = T.StructType([*docs.schema.fields, *new.fields])
+    found = docs.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in new))
     for k in range(passes):
         block = tests.filter(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).toArrow()
         wanted = Tests(block["id"].to_pylist(), block["text"].combine_chunks(), size)
@@ -158,18 +161,18 @@ def find_contamination(docs: DataFrame, tests: DataFrame, size: int = WINDOW) ->
                 words = wd.Words(batch["text"], wd.ALPHANUMERIC, lower=True)
                 hit, items, longest = _report(words, wanted)
                 hits = [hit[a:b] for a, b in zip(words.first, words.first[1:])]
-                if batch["_hit"].null_count < batch.num_rows:
-                    hits = [h | np.frombuffer(x, bool) for h, x in zip(hits, batch["_hit"].to_pylist())]
+                if batch[hits_name].null_count < batch.num_rows:
+                    hits = [h | np.frombuffer(x, bool) for h, x in zip(hits, batch[hits_name].to_pylist())]
                     items = [i | set(x) for i, x in zip(items, batch["items"].to_pylist())]
                     longest = np.maximum(longest, batch["longest_match"].to_numpy())
-                new = [
+                found_here = [
                     pa.array(words.counts), pa.array([int(h.sum()) for h in hits], pa.int64()), pa.array([sorted(i) for i in items], pa.list_(pa.string())),
                     pa.array(longest), pa.array([h.tobytes() for h in hits], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:own], *new], kind.names)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:own], *found_here], kind.names)
 
         found = found.mapInArrow(search, kind)
-    return found.drop("_hit").withColumn("contaminated", F.expr(f"n_hit > 0 and {WORDS_PER_HIT} * n_hit >= n_words"))
+    return found.drop(hits_name).withColumn("contaminated", F.expr(f"n_hit > 0 and {WORDS_PER_HIT} * n_hit >= n_words"))
 
 
 def contamination_report(docs: DataFrame, tests: DataFrame) -> DataFrame:

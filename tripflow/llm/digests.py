@@ -97,7 +97,8 @@ def compare_texts(texts: DataFrame) -> DataFrame:
     ``doc_id`` of the next text.  Returns ``doc_id``, ``n_chars``,
     ``edited_sha256``, the digests ``fingerprint`` and ``edited_fingerprint``,
     and the likeness ``near_edited`` and ``near_next`` (null without a next
-    text).  Null texts count as empty.
+    text).  Null texts count as empty.  Of texts that share the next
+    ``doc_id``, the one with the smallest fingerprint counts as the next.
     """
     edited = F.coalesce("edited", F.lit(""))
     found = stored(
@@ -107,7 +108,7 @@ def compare_texts(texts: DataFrame) -> DataFrame:
         ),
         "digests",
     )
-    following = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next"))
+    following = found.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("_next"))
     pairs = found.join(following, "next_id", "left")
     near = add_likeness(add_likeness(pairs, "fingerprint", "edited_fingerprint", "near_edited"), "fingerprint", "_next", "near_next")
     return near.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")

@@ -2,7 +2,8 @@
 
 Passages are joined with license templates, across line breaks: a passage of twice
 a template's length matches if it contains at least ``threshold`` of the template's
-different words.  Passages are looked for in overlapping blocks, so that each lies
+different words, and those among them that tell a license from its relatives.
+Passages are looked for in overlapping blocks, so that each lies
 whole in one.  Words are ordered by their frequency in the whole corpus, rarest
 first.  A block with a match must hold one of a template's rarest words (prefix
 filter), have enough different words at all (length filter), and still have enough
@@ -33,7 +34,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: License statements and openings of license texts, with their labels.
+#: License statements and passages of license texts, with their labels.
 TEMPLATES = {
     "this work is licensed under the gnu general public license version 3": "gpl-3.0",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
@@ -43,11 +44,18 @@ TEMPLATES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
+    "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software": "mit",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied": "apache-2.0",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
 }
 
+#: Words that tell one license from its relatives: a passage must hold all that its template has.
+TELLING = frozenset("2 3 4 apache attribution cc creative gnu mit mozilla nc".split())
 
-def _most_within(place: np.ndarray, word: np.ndarray, wanted: np.ndarray, span: int) -> int:
-    """The most different wanted words in any ``span`` consecutive places."""
+
+def _most_within(place: np.ndarray, word: np.ndarray, wanted: np.ndarray, telling: set[int], span: int) -> int:
+    """The most different wanted words in any ``span`` consecutive places that hold all telling ones."""
     here = np.isin(word, wanted)
     place, word = place[here].tolist(), word[here].tolist()
     held, most, first = Counter(), 0, 0
@@ -58,7 +66,8 @@ def _most_within(place: np.ndarray, word: np.ndarray, wanted: np.ndarray, span:
             if not held[word[first]]:
                 del held[word[first]]
             first += 1
-        most = max(most, len(held))
+        if len(held) > most and telling <= held.keys():
+            most = len(held)
     return most
 
 
@@ -78,6 +87,7 @@ class Templates:
         self.labels = list(templates.values())
         self.lengths = [len(t.split()) for t in templates]
         self.sets = [np.sort(self.rank[np.searchsorted(wanted, s)]) for s in sets]
+        self.telling = [set(self.rank[np.searchsorted(wanted, wd.hash_words(sorted(TELLING & set(t.split()))))].tolist()) for t in templates]
         self.needed = [math.ceil(threshold * len(s) - 1e-9) for s in sets]
 
     def matches(self, words: wd.Words, codes: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -92,11 +102,11 @@ class Templates:
             starts = np.cumsum(np.append(0, words.counts // span + 2))
             stretch = starts[row] + place // span + 1
             blocks[span] = starts, stretch, self._words_of_blocks(np.concatenate([stretch, stretch - 1]), np.tile(rank, 2), starts[-1])
-        for label, length, same, needed in zip(self.labels, self.lengths, self.sets, self.needed):
+        for label, length, same, telling, needed in zip(self.labels, self.lengths, self.sets, self.telling, self.needed):
             starts, stretch, found = blocks[2 * length]
             block = self._matching(*found, same, needed)
             first, stop = np.searchsorted(stretch, block), np.searchsorted(stretch, block + 1, "right")
-            most = np.array([_most_within(known[a:b], rank[a:b], same, 2 * length) for a, b in zip(first, stop)], np.int64)
+            most = np.array([_most_within(known[a:b], rank[a:b], same, telling, 2 * length) for a, b in zip(first, stop)], np.int64)
             whole = most >= needed
             yield label, np.searchsorted(starts, block[whole], "right") - 1, most[whole] / len(same)
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.llm import words as wd
+from tripflow.llm.components import unused
 
 WINDOW = 20
 
@@ -145,7 +146,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, joined: bool = False, bu
     ``doc_id`` are neither compared nor cut; rows that share one count as
     copies of one document, so a window doesn't repeat itself through them.
     """
-    docs = docs.drop("n_words", "n_removed", "_part")
+    docs = docs.drop("n_words", "n_removed")
     buckets = buckets or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     repeats = repeated_windows(docs, size, buckets, parts=buckets)
     kind = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
@@ -169,7 +170,8 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, joined: bool = False, bu
         return pa.table({c: pa.array(new[c], types[c]) if c in new else part[c] for c in kind.names})
 
     part = F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.lit(buckets).cast("long"))
-    return docs.withColumn("_part", part).groupBy("_part").cogroup(repeats.groupBy("part")).applyInArrow(cut, kind)
+    name = unused(docs, "part")
+    return docs.withColumn(name, part).groupBy(name).cogroup(repeats.groupBy("part")).applyInArrow(cut, kind)
 
 
 def repeats_report(docs: DataFrame, size: int = WINDOW) -> DataFrame:
