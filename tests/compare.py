@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "taxi_zones", "yellow_trips", "green_trips", "fhv_trips", "hvfhv_trips",
-    "base_updates", "ride_messages", "ride_feed",
+    "base_updates", "ride_messages", "ride_feed", "raw_trip_lines",
 ]
 
 

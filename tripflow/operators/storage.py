@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.session import path_exists
+
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       cluster_cols: Sequence[str] = (), replace: str = "static") -> None:
@@ -39,15 +41,25 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     write_partitioned(df, path, partition_cols, cluster_cols, replace="dynamic")
 
 
+def empty_partition(df: DataFrame, path: str, partition: dict[str, object]) -> None:
+    """Leave a stored partition without rows; nothing happens if there is none.
+
+    A dynamic overwrite only touches partitions that its batch has rows for.  This
+    replaces one by an empty file with the columns of ``df``, so its old rows don't
+    come back when the folder is read or registered again.
+    """
+    escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    folder = "/".join([path, *(f"{c}={escape(str(v))}" for c, v in partition.items())])
+    if path_exists(df.sparkSession, folder):
+        df.sparkSession.createDataFrame([], df.drop(*partition).schema).write.mode("overwrite").parquet(folder)
+
+
 def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Register files as a catalog table without copying them."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source=fmt)
-    if fmt == "parquet":
-        try:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-        except Exception:
-            pass
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.table(name)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tripflow.functions.hashing import mask_value, row_fingerprint
 from tripflow.operators import merge
-from tripflow.operators.storage import (delete_where, file_stats, overwrite_partitions,
+from tripflow.operators.storage import (delete_where, empty_partition, file_stats, overwrite_partitions,
                                         register_external, write_partitioned)
 from tripflow.plans.inputs import TripTables
 from tripflow.session import path_exists, run_dir
@@ -55,7 +55,7 @@ def backfill_months(spark: SparkSession, trips: DataFrame, table: str, start: st
     """Reload the months from ``start`` to ``end`` ('yyyy-MM', inclusive).
 
     Only those months' partitions change; a month in the range without a file
-    loses its partition in the catalog table and counts 0.  Returns the rows
+    loses its rows, and its partition in the catalog table, and counts 0.  Returns the rows
     that the table then holds for each month.
     """
     months = spark.sql(
@@ -67,7 +67,10 @@ def backfill_months(spark: SparkSession, trips: DataFrame, table: str, start: st
     present = {r.file_month for r in batch.select(month).distinct().collect()}
     overwrite_partitions(batch, _location(spark, table), ["file_year", "file_month"], ["tpep_pickup_datetime"])
     for m in wanted:
-        partition = f"PARTITION (file_year={int(m[:4])}, file_month={int(m[5:])})"
+        values = {"file_year": int(m[:4]), "file_month": int(m[5:])}
+        partition = f"PARTITION ({', '.join(f'{c}={v}' for c, v in values.items())})"
+        if m not in present:
+            empty_partition(batch, _location(spark, table), values)
         change = "ADD IF NOT EXISTS" if m in present else "DROP IF EXISTS"
         spark.sql(f"ALTER TABLE {table} {change} {partition}")
     spark.catalog.refreshTable(table)
