@@ -45,3 +45,26 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     if extra is not None:
         cond = cond & extra
     return lcopies.join(rbucketed, cond, "inner").drop("_bucket", "_rbucket")
+
+
+def version_as_of(rows: DataFrame, versions: DataFrame, key: str, version_key: str, time: str, bucket_seconds: int = 86_400) -> DataFrame:
+    """Add to each row the version of its key that was in force at its time.
+
+    ``versions`` has ``valid_from`` and ``valid_to`` (exclusive, NULL for the open
+    one), which don't overlap within a key.  Rows without such a version keep NULLs.
+
+    Rows are dealt into buckets of time, so a busy key is spread over many tasks.
+    Each bucket that has rows gets the versions in force within it: the one that it
+    starts with, however old, and those that begin inside.
+    """
+    bucket = F.floor(F.unix_seconds(F.col(time)) / bucket_seconds)
+    dealt = rows.withColumn("_bucket", bucket)
+    used = dealt.select(F.col(key).alias("_key"), "_bucket").distinct()
+    start = F.timestamp_seconds(F.col("_bucket") * bucket_seconds)
+    end = F.timestamp_seconds((F.col("_bucket") + 1) * bucket_seconds)
+    in_bucket = used.join(versions, (F.col("_key") == F.col(version_key)) & (F.col("valid_from") < end)
+                          & (F.col("valid_to").isNull() | (F.col("valid_to") > start))).drop(version_key)
+    in_bucket = in_bucket.withColumnRenamed("_bucket", "_of_bucket")
+    in_force = (F.col("valid_from") <= F.col(time)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col(time)))
+    matched = dealt.join(in_bucket, (F.col(key) == F.col("_key")) & (F.col("_bucket") == F.col("_of_bucket")) & in_force, "left")
+    return matched.drop("_bucket", "_of_bucket", "_key", "valid_from", "valid_to")

@@ -335,14 +335,6 @@ def base_registry_patch_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def base_registry_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    updates = TripTables(spark, base_dir).base_updates
-    path = f"{run_dir(spark, 'registry_history')}/versions"
-    merge.change_history(updates, "base_num", REGISTRY_FIELDS, registry_order(updates),
-                         "updated_at").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def load_incremental(spark: SparkSession, source: DataFrame, column: str, target: str, initial: str) -> int:
     """Append the rows at or after the newest ``column`` value stored in ``target``.
 
