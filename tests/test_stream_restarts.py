@@ -7,9 +7,11 @@ import pytest
 
 from compare import assert_same_rows, data_dir
 from tripflow.session import run_dir
+from tripflow.streaming import enrich as se
 from tripflow.streaming import jobs as sj
 
 JOBS = {
+    se.stream_fact_rides: se.STREAM_FACT_RIDES_SQL,
     sj.stream_vendor_sliding_counts: sj.STREAM_VENDOR_SLIDING_COUNTS_SQL,
     sj.stream_price_branch: sj.STREAM_PRICE_BRANCH_SQL,
     sj.stream_payment_type_counts: sj.STREAM_PAYMENT_TYPE_COUNTS_SQL,

@@ -105,7 +105,7 @@ def dim_zones(zones: DataFrame) -> DataFrame:
     )
 
 
-def _known_zone_roles(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def known_zone_roles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Inner-join both trip ends to zones outside the 'Unknown' borough."""
     known = (zones.filter(F.col("borough") != "Unknown").select("locationid", "borough", "zone"))
     pu = known.select(F.col("locationid").alias("_pu_id"), F.col("borough").alias("pickup_borough"),
@@ -129,12 +129,12 @@ def fact_trips(stg_green: DataFrame, stg_yellow: DataFrame, zones: DataFrame) ->
     """Green and yellow trips whose two zones exist in a known borough."""
     trips = stg_green.withColumn("service_type", F.lit("Green")).unionByName(
         stg_yellow.withColumn("service_type", F.lit("Yellow")))
-    return _known_zone_roles(trips, zones).select(*FACT_COLUMNS)
+    return known_zone_roles(trips, zones).select(*FACT_COLUMNS)
 
 
 def fact_fhv_trips(stg_fhv: DataFrame, zones: DataFrame) -> DataFrame:
     """Staged FHV trips with two known zones, plus pickup year and month."""
-    return _known_zone_roles(stg_fhv, zones).select(
+    return known_zone_roles(stg_fhv, zones).select(
         "dispatching_base_num", "pickup_datetime", "dropoff_datetime",
         "pickup_locationid", "pickup_borough", "pickup_zone",
         "dropoff_locationid", "dropoff_borough", "dropoff_zone",
