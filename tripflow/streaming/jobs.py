@@ -103,14 +103,18 @@ def stream_payment_type_counts(spark: SparkSession, base_dir: str, root: str | N
 
 def stream_merge_topics_pickup_counts(spark: SparkSession, base_dir: str,
                                       root: str | None = None) -> DataFrame:
-    """Merge the green and yellow JSON topics; rank pickup ids by running count."""
+    """Merge the green and yellow JSON topics; rank pickup ids by running count.
+
+    The merged stream is also published as one topic, keyed by pickup id.
+    """
     root = root or run_dir(spark, "merged_topics")
     source = _source(spark, base_dir)
     merged = msg.json_fields(source.filter(F.col("topic").isin("green_trips", "rides")),
                              ["PULocationID", "DOLocationID"]).select(
         "topic", "partition", "offset", msg.decimal_text("PULocationID").alias("PULocationID"),
         msg.decimal_text("DOLocationID").alias("DOLocationID"))
-    drain(merged.writeStream.format("parquet").option("path", f"{root}/topic").outputMode("append"),
+    published = msg.to_messages(merged, F.col("PULocationID"), merged.columns)
+    drain(published.writeStream.format("parquet").option("path", f"{root}/topic").outputMode("append"),
           f"{root}/_checkpoint_topic")
     counts = merged.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
     sink = KeyedUpsertSink(f"{root}/counts", ["PULocationID"])
@@ -150,7 +154,11 @@ def stream_payment_sessions(spark: SparkSession, base_dir: str, root: str | None
 
 
 def stream_longest_streak(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Per zone pair, the most green trips in one 5-minute-gap session of drop-off time."""
+    """Per zone pair, the most green trips in one 5-minute-gap session of drop-off time.
+
+    Sessions go to the sink, and leave the state, once the watermark has passed
+    them.  Those that the stream still holds open are read from its state.
+    """
     root = root or run_dir(spark, "longest_streak")
     green = msg.parse_green_json(msg.topic(_source(spark, base_dir), "green_trips")).filter(
         F.col("lpep_dropoff_datetime").isNotNull() & F.col("PULocationID").isNotNull()
@@ -160,9 +168,11 @@ def stream_longest_streak(spark: SparkSession, base_dir: str, root: str | None =
     ).agg(F.count(F.lit(1)).alias("trips")).select(
         "PULocationID", "DOLocationID", F.col("s.start").alias("session_start"),
         F.col("s.end").alias("session_end"), "trips")
-    sink = SnapshotSink(f"{root}/sessions")
-    drain(sessions.writeStream.outputMode("complete").foreachBatch(sink), f"{root}/_checkpoint")
-    return sink.current(spark).groupBy("PULocationID", "DOLocationID").agg(
+    drain(sessions.writeStream.format("parquet").option("path", f"{root}/sessions").outputMode("append"), f"{root}/_checkpoint")
+    closed = spark.read.parquet(f"{root}/sessions").select("PULocationID", "DOLocationID", "trips")
+    still_open = spark.read.format("statestore").load(f"{root}/_checkpoint").select(
+        "key.PULocationID", "key.DOLocationID", F.col("value.count").alias("trips"))
+    return closed.unionByName(still_open).groupBy("PULocationID", "DOLocationID").agg(
         F.max("trips").cast("bigint").alias("longest_streak"))
 
 
@@ -186,7 +196,8 @@ def stream_rides_pickup_join(spark: SparkSession, base_dir: str, tolerance_secon
 
     Stream-stream inner join on the zone key; message times within 20
     minutes bound the join state through both watermarks, and the payload
-    times must differ by less than ``tolerance_seconds``.
+    times must differ by less than ``tolerance_seconds``.  Pairs are published as
+    messages keyed by zone; the result is what a reader of that topic gets.
     """
     root = root or run_dir(spark, "rides_pickup_join")
     source = _source(spark, base_dir)
@@ -203,9 +214,10 @@ def stream_rides_pickup_join(spark: SparkSession, base_dir: str, tolerance_secon
                           20 * 60, close).select(
         "ride_partition", "ride_offset", "pickup_partition", "pickup_offset", "zone_key", "VendorID",
         "PULocationID", "pickupTime", "lastDropoffTime")
-    drain(pairs.writeStream.format("parquet").option("path", f"{root}/pairs").outputMode("append"),
+    published = msg.to_messages(pairs, F.col("zone_key"), pairs.columns)
+    drain(published.writeStream.format("parquet").option("path", f"{root}/topic").outputMode("append"),
           f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/pairs")
+    return spark.read.parquet(f"{root}/topic").select(F.from_json("value", pairs.schema).alias("pair")).select("pair.*")
 
 
 def stream_route_stats(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
