@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,18 @@ def join_common(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(common, key).unionByName(rest)
 
 
+def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest number reachable from each of n numbers over the links."""
+    root = np.arange(n)
+    while True:
+        x, y = root[a], root[b]
+        if (x == y).all():
+            return root
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root != root[root]).any():
+            root = root[root]
+
+
 def _to_smallest(links: DataFrame, hub: str, leaf: str) -> DataFrame:
     """Tie each hub's leaves, and the hub, to the smallest of them all."""
     least = links.groupBy(F.col(hub).alias("hub")).agg(F.least(F.min(leaf), F.first(hub)).alias("least"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm import words as wd
-from tripflow.llm.components import join_common, smallest_reachable, stored
+from tripflow.llm.components import join_common, local_roots, smallest_reachable, stored
 
 SHINGLE_WORDS = 2
 SIMILARITY = 80  # per cent
@@ -106,7 +106,12 @@ def _equal_bits(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Alike pairs among the nearest rows of sorted keys."""
+    """What alike pairs among the nearest rows of sorted keys connect.
+
+    Each set is tied to the smallest one that it is connected with here, and to
+    the most alike of its neighbours, with their ``equal`` bits.  A crowd of n sets
+    thus gives about n ties, not all of its pairs.
+    """
     before = None
     for batch in batches:
         table = pa.table(batch) if before is None else pa.concat_tables([before, pa.table(batch)])
@@ -114,14 +119,22 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = table.slice(max(0, table.num_rows - NEIGHBOURS))
         key, node, n = (table[c].to_numpy() for c in ("key", "node", "n_shingles"))
         bits = [table[c].to_numpy().view(np.uint64) for c in _WIDE]
+        closest, most, pairs = np.arange(len(key)), np.zeros(len(key), np.int32), [np.zeros((2, 0), int)]
         for step in range(1, min(NEIGHBOURS + 1, len(key))):
             a = np.arange(max(old, step), len(key))
             a = a[(key[a] ^ key[a - step]) < 1 << 8 * (DEPTH - 1 - MIN_PREFIX)]
             a = a[100 * np.minimum(n[a], n[a - step]) >= SIMILARITY * np.maximum(n[a], n[a - step])]
             equal = _equal_bits([x[a] for x in bits], [x[a - step] for x in bits])
             a, equal = a[equal >= ALIKE_BITS], equal[equal >= ALIKE_BITS]
-            x, y = node[a], node[a - step]
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y)), pa.array(equal.astype(np.int32))], ["a", "b", "equal"])
+            pairs.append(np.stack([a, a - step]))
+            better = equal > most[a]
+            closest[a[better]], most[a[better]] = a[better] - step, equal[better]
+        names, number = np.unique(node, return_inverse=True)
+        smallest = names[local_roots(len(names), *number[np.concatenate(pairs, axis=1)])]
+        x, y = np.concatenate([names, node]), np.concatenate([smallest, node[closest]])
+        equal = np.concatenate([np.zeros(len(names), np.int32), most])[x != y]
+        x, y = x[x != y], y[x != y]
+        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y)), pa.array(equal)], ["a", "b", "equal"])
 
 
 def _confirmed(similarity: int) -> Callable:
@@ -223,7 +236,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int
     rows = nodes.select("node", "n_shingles", *_WIDE, F.explode("keys").alias("key"))
     edges = stored(
         rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours, "a long, b long, equal int")
-        .groupBy("a", "b").agg(F.first("equal").alias("equal")), "set-neighbours")
+        .groupBy("a", "b").agg(F.max("equal").alias("equal")), "set-neighbours")
 
     ends = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     members = stored(_with_root(nodes.join(ends, "node").select("node", "doc_id", "n_shingles", *_WIDE), edges, "region"), "set-regions")
@@ -232,7 +245,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int
     texts = docs.join(members.select("doc_id").hint("merge"), "doc_id", "left_semi").select("text")
     sets = stored(texts.mapInArrow(lambda b: _set_rows(b, size), "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
 
-    closest = edges.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
+    closest = edges.filter("equal > 0").groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
     links = stored(_confirm(closest, sets, similarity), "set-links")
     rest = _links_apart(_with_root(members, links, "root"), sets, similarity)
     groups = stored(_with_root(members.select("node", "doc_id"), links.union(rest), "root"), "set-groups")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tripflow.llm import words as wd
-from tripflow.llm.components import join_common, smallest_reachable, stored
+from tripflow.llm.components import join_common, local_roots, smallest_reachable, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -107,18 +107,6 @@ def _sweep(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, int), np.zeros(0, int))
 
 
-def _local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest number reachable from each of n numbers over the links."""
-    root = np.arange(n)
-    while True:
-        x, y = root[a], root[b]
-        if (x == y).all():
-            return root
-        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-        while (root != root[root]).any():
-            root = root[root]
-
-
 def _links_of_bucket(distance: int) -> Callable:
     def links(table: pa.Table) -> pa.Table:
         cell, prints, docs = (table[c].to_numpy() for c in ("cell", "fingerprint", "doc_id"))
@@ -138,7 +126,7 @@ def _links_of_bucket(distance: int) -> Callable:
             x, y = _sweep(prints[start : start + size], distance)
             a.append(x + start)
             b.append(y + start)
-        root = _local_roots(len(docs), node[np.concatenate(a)], node[np.concatenate(b)])
+        root = local_roots(len(docs), node[np.concatenate(a)], node[np.concatenate(b)])
         tied = np.flatnonzero(root != np.arange(len(docs)))
         return pa.table({"a": docs[tied], "b": docs[root[tied]]})
 
