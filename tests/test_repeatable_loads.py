@@ -1,9 +1,11 @@
 """Loads and marts that are repeated, interrupted or lose their rows; answers by hand."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
+from tripflow.operators.storage import delete_where, register_external
 from tripflow.plans import load_jobs as lj
 from tripflow.plans import reports, tip_model, warehouse_build
 from tripflow.plans.inputs import TripTables
@@ -38,6 +40,26 @@ def test_emptied_month_leaves_the_mart(spark):
     assert warehouse_build.read_mart(spark, path).count() == 0
 
 
+def test_a_second_delete_writes_nothing(spark):
+    path = f"{run_dir(spark, 'deleted')}/rows"
+    spark.range(10).write.parquet(path)
+    register_external(spark, "deleted_once", path)
+    first = delete_where(spark, "deleted_once", F.col("id") > 6).inputFiles()
+    again = delete_where(spark, "deleted_once", F.col("id") > 6)
+    assert again.count() == 7 and again.inputFiles() == first
+    spark.sql("DROP TABLE deleted_once")
+
+
+def test_replaced_trips_get_a_model_of_their_own(spark, tmp_path):
+    names = set()
+    for at in (1_600_000_000, 1_700_000_000):
+        file = shutil.copy(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "yellow_trips.parquet"), tmp_path)
+        os.chmod(file, 0o644)
+        os.utime(file, (at, at))
+        names |= {tip_model.tip_model_name(spark, str(tmp_path)) for _ in range(2)}
+    assert len(names) == 2
+
+
 def test_equal_means_share_a_rank_in_any_order(spark):
     t = _tables(spark)
     one, two = (reports.route_price_ranking(t.green.repartition(n, *c), t.zones) for n, c in ((1, ["VendorID"]), (7, ["total_amount"])))

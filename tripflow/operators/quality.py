@@ -3,7 +3,7 @@
 All tests on one model are evaluated in one pass over it: rows are grouped
 by the column tested for uniqueness (one shuffle, counted partially before
 it) while the other tests' failures are summed along, and a final small
-aggregate totals the groups.  Lookups are joined as size-checked broadcasts.
+aggregate totals the groups.
 """
 
 from __future__ import annotations

@@ -68,9 +68,12 @@ def delete_where(spark: SparkSession, table: str, condition: Column) -> DataFram
 
     Rows whose condition is NULL are kept, as in SQL ``DELETE``.  The kept
     rows are written to a new folder beside the current one and the table
-    is pointed there, so the plan never overwrites what it reads.
+    is pointed there, so the plan never overwrites what it reads.  If no row
+    meets the condition, nothing is written.
     """
     current = spark.table(table)
+    if current.filter(condition).isEmpty():
+        return current
     path = _table_location(spark, table)
     new_path = f"{path.rstrip('/').rsplit('-v-', 1)[0]}-v-{uuid.uuid4().hex[:12]}"
     kept = current.filter(~F.coalesce(condition, F.lit(False)))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tripflow.plans.inputs import TripTables
 from tripflow.session import checkpoint_root, path_exists, run_dir
+from tripflow.sources.tables import table_path
 
 NUMERIC_FEATURES = ["passenger_count", "trip_distance", "fare_amount", "tolls_amount"]
 CATEGORICAL_FEATURES = ["PULocationID", "DOLocationID", "payment_type"]
@@ -220,8 +221,10 @@ def model_path(spark: SparkSession, name: str) -> str | None:
 
 def tip_model_name(spark: SparkSession, base_dir: str) -> str:
     """The registry name of the model of these trips: it changes with their files."""
-    yellow = TripTables(spark, base_dir).yellow
-    state = "\n".join([*sorted(yellow.inputFiles()), str(yellow.count())])
+    # One row for each file.
+    files = spark.read.parquet(table_path(base_dir, "yellow_trips")).groupBy(
+        "_metadata.file_path", "_metadata.file_modification_time").count().collect()
+    state = "\n".join(sorted(str(tuple(f)) for f in files))
     return f"tip_model-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
 
 

@@ -2,7 +2,7 @@
 
 Every model is a function from DataFrames to a DataFrame, so the whole chain
 from raw trips to the mart compiles into one Catalyst plan.  Staging
-deduplicates with a window, the zone lookup is a size-checked broadcast, and
+deduplicates with a window, Spark broadcasts the zone lookup if it is small, and
 the mart is a partial-then-final hash aggregate, so a hot pickup zone is
 absorbed before the shuffle.
 
