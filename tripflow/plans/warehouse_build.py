@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.quality import enforce
 from tripflow.operators.storage import overwrite_partitions, write_partitioned
+from tripflow.operators.versions import changed_rows
 from tripflow.plans import warehouse as wh
 from tripflow.plans.inputs import TripTables
 from tripflow.plans.quality_jobs import staging_test_report
@@ -127,6 +128,24 @@ def incremental_zone_revenue(spark: SparkSession, base_dir: str, cutoff: str = "
     return read_mart(spark, path)
 
 
+MART_KEYS = ["revenue_zone", "revenue_month", "service_type"]
+
+
+def revenue_mart_changes(spark: SparkSession, base_dir: str, newest: str = "2023-12") -> DataFrame:
+    """Published figures that loading the ``newest`` monthly files adds, changes or removes.
+
+    A late row can change an earlier month, and take the place of another row there.
+    """
+    t = TripTables(spark, base_dir)
+    earlier = ~F.contains(F.col("source_file"), F.lit(newest))
+    before = _mart_from(t.green.filter(earlier), t.yellow.filter(earlier), t.zones)
+    after = _mart_from(t.green, t.yellow, t.zones)
+    watched = ["total_monthly_trips", *(c for c in after.columns if c.startswith("revenue_monthly_"))]
+    return changed_rows(before, after, MART_KEYS, watched).select(
+        *MART_KEYS, "change", *(F.col(f"{v}.total_monthly_trips").alias(f"trips_{v}") for v in ("before", "after")),
+        *(F.col(f"{v}.revenue_monthly_total_amount").alias(f"total_amount_{v}") for v in ("before", "after")))
+
+
 CLEAN_RENAMES = {"VendorID": "vendor_id", "RatecodeID": "ratecode_id",
                  "PULocationID": "pu_location_id", "DOLocationID": "do_location_id"}
 
@@ -159,3 +178,20 @@ SELECT VendorID AS vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, store
   trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge,
   total_amount, payment_type, trip_type, congestion_surcharge, CAST(lpep_pickup_datetime AS DATE) AS lpep_pickup_date
 FROM green_trips WHERE passenger_count > 0 AND trip_distance > 0"""
+
+
+_EARLIER_SQL = wh.MONTHLY_ZONE_REVENUE_SQL.replace(
+    "WHERE VendorID IS NOT NULL", "WHERE VendorID IS NOT NULL AND NOT contains(source_file, '2023-12')")
+_SAME_FIGURES = " AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in ["total_monthly_trips", *(
+    f"revenue_monthly_{c}" for c in ["fare", *wh.AMOUNT_COLUMNS[1:]])])
+
+REVENUE_MART_CHANGES_SQL = f"""
+WITH b AS ({_EARLIER_SQL}), a AS ({wh.MONTHLY_ZONE_REVENUE_SQL})
+SELECT coalesce(a.revenue_zone, b.revenue_zone) AS revenue_zone, coalesce(a.revenue_month, b.revenue_month) AS revenue_month,
+  coalesce(a.service_type, b.service_type) AS service_type,
+  CASE WHEN b.service_type IS NULL THEN 'added' WHEN a.service_type IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  b.total_monthly_trips AS trips_before, a.total_monthly_trips AS trips_after,
+  b.revenue_monthly_total_amount AS total_amount_before, a.revenue_monthly_total_amount AS total_amount_after
+FROM b FULL JOIN a ON b.revenue_zone IS NOT DISTINCT FROM a.revenue_zone AND b.revenue_month IS NOT DISTINCT FROM a.revenue_month
+  AND b.service_type = a.service_type
+WHERE b.service_type IS NULL OR a.service_type IS NULL OR NOT ({_SAME_FIGURES})"""

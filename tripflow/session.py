@@ -59,3 +59,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any storage that Spark reads."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def file_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of the files directly in ``folder``, in any storage that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(place)
+    return sorted(f.getPath().toString() for f in found if f.isFile())

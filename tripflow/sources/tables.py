@@ -76,6 +76,19 @@ FHV_SCHEMA = T.StructType(
     ]
 )
 
+# Column order and types of the raw high-volume for-hire trip files.
+FHVHV_SCHEMA = T.StructType(
+    [
+        T.StructField("hvfhs_license_num", T.StringType()),
+        T.StructField("dispatching_base_num", T.StringType()),
+        T.StructField("pickup_datetime", T.TimestampType()),
+        T.StructField("dropoff_datetime", T.TimestampType()),
+        T.StructField("PULocationID", T.IntegerType()),
+        T.StructField("DOLocationID", T.IntegerType()),
+        T.StructField("SR_Flag", T.StringType()),
+    ]
+)
+
 # Zone lookup: id, borough, zone name and service zone.
 ZONES_SCHEMA = T.StructType(
     [
@@ -86,7 +99,7 @@ ZONES_SCHEMA = T.StructType(
     ]
 )
 
-TRIP_SCHEMAS = {"yellow": YELLOW_SCHEMA, "green": GREEN_SCHEMA, "fhv": FHV_SCHEMA}
+TRIP_SCHEMAS = {"yellow": YELLOW_SCHEMA, "green": GREEN_SCHEMA, "fhv": FHV_SCHEMA, "fhvhv": FHVHV_SCHEMA}
 
 
 def as_instants(df: DataFrame) -> DataFrame:
