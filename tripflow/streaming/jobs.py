@@ -17,8 +17,8 @@ from tripflow.operators.joins import interval_join
 from tripflow.session import path_exists, run_dir
 from tripflow.sources.tables import load_table
 from tripflow.streaming import messages as msg
+from tripflow.streaming.ordered import RunningCountSink, WindowCountSink
 from tripflow.streaming.sinks import KeyedUpsertSink, SnapshotSink, drain
-from tripflow.streaming.stateful import key_changelog, mark_late_by_partition
 
 LOG = logging.getLogger(__name__)
 
@@ -276,49 +276,32 @@ def stream_latest_dropoff_zones(spark: SparkSession, base_dir: str, root: str |
 def stream_key_changelog(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The new running count of its key for every 'rides' message."""
     root = root or run_dir(spark, "key_changelog")
-    rides = msg.topic(_source(spark, base_dir), "rides").select(
-        "partition", "offset", F.col("key").cast("string").alias("key"))
-    drain(key_changelog(rides).writeStream.format("parquet").option("path", f"{root}/changes")
-          .outputMode("append"), f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/changes")
-
-
-def windowed_counts_with_lateness(spark: SparkSession, messages: DataFrame, root: str,
-                                  window_seconds: int, grace_seconds: int) -> tuple[DataFrame, int]:
-    """Counts per window and key, dropping messages late within their partition.
-
-    Returns the counts and the number of dropped late messages.
-    """
-    marked = mark_late_by_partition(messages, window_seconds, grace_seconds)
-    drain(marked.writeStream.format("parquet").option("path", f"{root}/marked").outputMode("append"),
-          f"{root}/_checkpoint")
-    stored = spark.read.parquet(f"{root}/marked")
-    dropped = stored.filter("late").count()
-    counts = stored.filter(~F.col("late")).groupBy(
-        F.timestamp_micros("window_start_us").alias("window_start"), "key").agg(
-        F.count(F.lit(1)).alias("count"))
-    return counts, dropped
+    rides = msg.topic(_source(spark, base_dir), "rides").select("partition", "offset", msg.text("key").alias("key"))
+    sink = RunningCountSink(f"{root}/counts")
+    drain(rides.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
+    return sink.changes(spark)
+
+
+def _window_counts(messages: DataFrame, root: str, window_seconds: int, grace_seconds: int) -> DataFrame:
+    """Messages per window and key; the number of those that came too late is logged."""
+    spark = messages.sparkSession
+    sink = WindowCountSink(f"{root}/counts", window_seconds, grace_seconds)
+    drain(messages.withColumn("key", msg.text("key")).writeStream.foreachBatch(sink), f"{root}/_checkpoint")
+    LOG.warning("%d late messages dropped", sink.dropped(spark))
+    return sink.current(spark)
 
 
 def stream_late_window_counts(spark: SparkSession, base_dir: str, root: str | None = None,
                               files_per_trigger: int | None = None) -> DataFrame:
-    """Counts per key in 10-second windows, accepting updates 5 seconds late.
-
-    The number of messages dropped as too late is logged.
-    """
-    root = root or run_dir(spark, "late_windows")
-    counts, dropped = windowed_counts_with_lateness(
-        spark, msg.topic(_source(spark, base_dir, files_per_trigger), "rides"), root, 10, 5)
-    LOG.warning("%d late messages dropped", dropped)
-    return counts
+    """Counts per key in 10-second windows, accepting updates 5 seconds late."""
+    rides = msg.topic(_source(spark, base_dir, files_per_trigger), "rides")
+    return _window_counts(rides, root or run_dir(spark, "late_windows"), 10, 5)
 
 
 def stream_state_expiry(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Counts per key in 1-minute windows; window state expires after an hour."""
-    root = root or run_dir(spark, "state_expiry")
-    counts, _ = windowed_counts_with_lateness(spark, msg.topic(_source(spark, base_dir), "rides_csv"),
-                                              root, 60, 3600)
-    return counts
+    """Counts per key in 1-minute windows; a window leaves the state an hour after its end."""
+    rides = msg.topic(_source(spark, base_dir), "rides_csv")
+    return _window_counts(rides, root or run_dir(spark, "state_expiry"), 60, 3600)
 
 
 def stream_publish_trips(spark: SparkSession, base_dir: str,

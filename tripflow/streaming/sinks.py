@@ -63,17 +63,23 @@ class KeyedUpsertSink:
             self._current_with_batch(batch.sparkSession).write.mode("overwrite") \
                 .parquet(f"{self.snapshots}/upto={batch_id}")
 
-    def _current_with_batch(self, spark: SparkSession) -> DataFrame:
+    def _current_with_batch(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         deltas = spark.read.parquet(self.path)
+        if before is not None:
+            deltas = deltas.filter(F.col(BATCH_COL) < before)
         if path_exists(spark, self.snapshots):
             snaps = spark.read.parquet(self.snapshots)
+            if before is not None:
+                snaps = snaps.filter(F.col("upto") < before)
             upto = snaps.agg(F.max("upto")).first()[0]
-            base = snaps.filter(F.col("upto") == upto).drop("upto").withColumn(BATCH_COL, F.lit(upto))
-            deltas = base.unionByName(deltas.filter(F.col(BATCH_COL) > upto))
+            if upto is not None:
+                base = snaps.filter(F.col("upto") == upto).drop("upto").withColumn(BATCH_COL, F.lit(upto))
+                deltas = base.unionByName(deltas.filter(F.col(BATCH_COL) > upto))
         return latest_per_keys(deltas, self.keys, BATCH_COL)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        return self._current_with_batch(spark).drop(BATCH_COL)
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The table as of the last batch, or as it was ``before`` a batch."""
+        return self._current_with_batch(spark, before).drop(BATCH_COL)
 
 
 class SnapshotSink:
