@@ -83,7 +83,7 @@ def test_merge_load_rerun_adds_nothing(spark):
 def test_page_scan_stops_at_first_empty_page(spark):
     # Made-up feed: pages 1, 2 and 4 hold records; page 4 lies after the gap.
     feed = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, 4), (5, 4)], "record_id long, page int")
-    got = [(r.page, r.records, r.first_record_id, r.last_record_id) for r in fd.page_scan(feed).orderBy("page").collect()]
+    got = [(r.page, r.records, r.first_record_id, r.last_record_id) for r in fd.before_first_gap(fd.page_totals(feed)).orderBy("page").collect()]
     assert got == [(1, 2, 1, 2), (2, 1, 3, 3)]
 
 
@@ -416,6 +416,30 @@ def test_paged_feed_source_reads_up_to_the_first_empty_page(spark, tmp_path):
         assert ids == [1, 2, 3, 4]
 
 
+def test_each_page_is_fetched_once(spark, tmp_path):
+    from tripflow.sources.paged import PagedFeedReader, PagedFeedSource, page_report, read_paged_feed
+    log = str(tmp_path / "log")
+
+    class CountingReader(PagedFeedReader):
+        def fetch(self, page):
+            with open(log, "a") as f:
+                f.write(f"{page}\n")
+            # Made up for the test: seven pages of two records.
+            return ["{}", "{}"] if page <= 7 else []
+
+    class CountingFeed(PagedFeedSource):
+        @classmethod
+        def name(cls):
+            return "counting_feed"
+
+        def reader(self, schema):
+            return CountingReader(self.options)
+
+    records = read_paged_feed(spark, "", readers=3, source=CountingFeed)
+    assert records.count() == 14 and page_report(records).count() == 7
+    assert sorted(map(int, open(log))) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 10]
+
+
 def test_sql_over_views_matches_dataframe_report(spark):
     from decimal import Decimal
     from tripflow.plans.sql_views import BOROUGH_TAKINGS_SQL, run_sql

@@ -5,7 +5,8 @@ Pages are fetched by number from a location template such as
 JSON record per line.  Partition ``i`` of ``n`` reads pages i+1, i+1+n, ...
 and stops at its first empty page, recording that page number; the first
 page without records over all partitions ends the feed, and records of
-later pages are dropped.  Every page before the gap is fetched exactly once.
+later pages are dropped.  What was fetched is stored before it is searched for
+that gap, so no page is asked for twice.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from tripflow.session import run_dir
+
 SCHEMA = "page int, line int, record string"
 
 
@@ -47,10 +50,14 @@ class PagedFeedReader(DataSourceReader):
     def partitions(self):
         return [InputPartition(i) for i in range(self.readers)]
 
+    def fetch(self, page: int) -> list[str]:
+        """The records of one page; feeds that need a login or headers override this."""
+        return fetch_page(self.template, page)
+
     def read(self, partition):
         page = partition.value + 1
         while True:
-            lines = fetch_page(self.template, page)
+            lines = self.fetch(page)
             if not lines:
                 yield (page, None, None)
                 return
@@ -73,12 +80,14 @@ class PagedFeedSource(DataSource):
         return PagedFeedReader(self.options)
 
 
-def read_paged_feed(spark: SparkSession, location: str, readers: int = 8) -> DataFrame:
+def read_paged_feed(spark: SparkSession, location: str, readers: int = 8, source: type[DataSource] = PagedFeedSource) -> DataFrame:
     """Records of the pages before the first empty page, with page and line."""
-    spark.dataSource.register(PagedFeedSource)
-    raw = spark.read.format("paged_feed").option("location", location).option("readers", readers).load()
-    first_empty = raw.filter(F.col("record").isNull()).select(F.min("page")).scalar()
-    return raw.filter(F.col("record").isNotNull() & (F.col("page") < first_empty))
+    spark.dataSource.register(source)
+    path = run_dir(spark, "pages")
+    spark.read.format(source.name()).option("location", location).option("readers", readers).load().write.parquet(path)
+    fetched = spark.read.parquet(path)
+    first_empty = fetched.filter(F.col("record").isNull()).select(F.min("page")).scalar()
+    return fetched.filter(F.col("record").isNotNull() & (F.col("page") < first_empty))
 
 
 def page_report(records: DataFrame) -> DataFrame:
