@@ -160,9 +160,10 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statements of the same models over the raw tables.
+# The same models in SQL over the raw tables.
 
-def _stg_sql(table: str, prefix: str, yellow: bool) -> str:
+def staging_sql(table: str, prefix: str, yellow: bool) -> str:
+    """Staging as one statement, for stored views; Spark and DuckDB both run it."""
     cols = {
         "green": ["store_and_fwd_flag", "RatecodeID", "PULocationID", "DOLocationID",
                   "passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax",
@@ -183,10 +184,10 @@ def _stg_sql(table: str, prefix: str, yellow: bool) -> str:
 WITH src AS (
   SELECT *, row_number() OVER (PARTITION BY VendorID, {prefix}_pickup_datetime ORDER BY {order}) AS rn
   FROM {table} WHERE VendorID IS NOT NULL)
-SELECT md5(CAST(VendorID AS VARCHAR) || '-' || strftime({prefix}_pickup_datetime, '%Y-%m-%d %H:%M:%S')) AS tripid,
+SELECT md5(CAST(VendorID AS STRING) || '-' || substring(CAST({prefix}_pickup_datetime AS STRING), 1, 19)) AS tripid,
   CAST(VendorID AS INTEGER) AS vendorid, CAST(RatecodeID AS INTEGER) AS ratecodeid,
   CAST(PULocationID AS INTEGER) AS pickup_locationid, CAST(DOLocationID AS INTEGER) AS dropoff_locationid,
-  {prefix}_pickup_datetime AS pickup_datetime, {prefix}_dropoff_datetime AS dropoff_datetime,
+  CAST({prefix}_pickup_datetime AS TIMESTAMP) AS pickup_datetime, CAST({prefix}_dropoff_datetime AS TIMESTAMP) AS dropoff_datetime,
   store_and_fwd_flag, CAST(passenger_count AS INTEGER) AS passenger_count,
   CAST(trip_distance AS DECIMAL(18,2)) AS trip_distance, CAST({trip_type} AS INTEGER) AS trip_type,
   {money},
@@ -197,8 +198,8 @@ SELECT md5(CAST(VendorID AS VARCHAR) || '-' || strftime({prefix}_pickup_datetime
 FROM src WHERE rn = 1"""
 
 
-STG_GREEN_TRIPS_SQL = _stg_sql("green_trips", "lpep", yellow=False)
-STG_YELLOW_TRIPS_SQL = _stg_sql("yellow_trips", "tpep", yellow=True)
+STG_GREEN_TRIPS_SQL = staging_sql("green_trips", "lpep", yellow=False)
+STG_YELLOW_TRIPS_SQL = staging_sql("yellow_trips", "tpep", yellow=True)
 
 STG_FHV_TRIPS_SQL = """
 SELECT dispatching_base_num, pickup_datetime, dropoff_datetime,

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.quality import enforce
-from tripflow.operators.storage import overwrite_partitions, write_partitioned
+from tripflow.operators.storage import overwrite_partitions, register_external, write_partitioned
 from tripflow.operators.versions import changed_rows
 from tripflow.plans import warehouse as wh
 from tripflow.plans.inputs import TripTables
 from tripflow.plans.quality_jobs import staging_test_report
-from tripflow.session import run_dir
+from tripflow.session import run_dir, use_utc
 from tripflow.sources.files import file_month_text
+from tripflow.sources.tables import table_path
 
 
 def _store(df: DataFrame, name: str, root: str) -> None:
@@ -34,14 +35,15 @@ def build_warehouse_models(spark: SparkSession, base_dir: str, root: str | None
                            stop_on_error: bool = False) -> DataFrame:
     """Store seed, staging views, core tables and the mart; then run the tests.
 
-    Staging models are views in Spark's schema for shared views
-    (``global_temp``), core models tables in a ``core`` schema, the zone seed
-    in a ``seed`` schema; table files live under this run's folder.  With
-    ``stop_on_error`` a failed error-severity test raises.
+    Staging models are stored views in a ``staging`` schema, over the raw files
+    registered in ``raw``, so they last as long as the catalog does.  Core models
+    are tables in ``core``, the zone seed is one in ``seed``; table files live under
+    this run's folder.  With ``stop_on_error`` a failed error-severity test raises.
     """
+    use_utc(spark)
     root = root or run_dir(spark, "warehouse")
     t = TripTables(spark, base_dir)
-    for schema in ("seed", "core"):
+    for schema in ("raw", "seed", "staging", "core"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{root}/{schema}'")
     built = []
 
@@ -49,22 +51,23 @@ def build_warehouse_models(spark: SparkSession, base_dir: str, root: str | None
     zones = spark.table("seed.taxi_zone_lookup")
     built.append(("taxi_zone_lookup", "seed", "table", "seed.taxi_zone_lookup"))
 
-    wh.stg_green_trips(t.green).createOrReplaceGlobalTempView("stg_green_tripdata")
-    wh.stg_yellow_trips(t.yellow).createOrReplaceGlobalTempView("stg_yellow_tripdata")
-    built.append(("stg_green_tripdata", "staging", "view", "global_temp.stg_green_tripdata"))
-    built.append(("stg_yellow_tripdata", "staging", "view", "global_temp.stg_yellow_tripdata"))
+    for service, prefix in (("green", "lpep"), ("yellow", "tpep")):
+        raw, view = f"raw.{service}_trips", f"stg_{service}_tripdata"
+        register_external(spark, raw, table_path(base_dir, f"{service}_trips"))
+        spark.sql(f"CREATE OR REPLACE VIEW staging.{view} AS {wh.staging_sql(raw, prefix, yellow=service == 'yellow')}")
+        built.append((view, "staging", "view", f"staging.{view}"))
 
     _store(wh.dim_zones(zones), "core.dim_zones", root)
     built.append(("dim_zones", "core", "table", "core.dim_zones"))
-    _store(wh.fact_trips(spark.table("global_temp.stg_green_tripdata"),
-                         spark.table("global_temp.stg_yellow_tripdata"), spark.table("core.dim_zones")),
+    _store(wh.fact_trips(spark.table("staging.stg_green_tripdata"),
+                         spark.table("staging.stg_yellow_tripdata"), spark.table("core.dim_zones")),
            "core.fact_trips", root)
     built.append(("fact_trips", "core", "table", "core.fact_trips"))
     _store(wh.monthly_zone_revenue(spark.table("core.fact_trips")), "core.dm_monthly_zone_revenue", root)
     built.append(("dm_monthly_zone_revenue", "core", "table", "core.dm_monthly_zone_revenue"))
 
-    report = staging_test_report(spark.table("global_temp.stg_green_tripdata"),
-                                 spark.table("global_temp.stg_yellow_tripdata"),
+    report = staging_test_report(spark.table("staging.stg_green_tripdata"),
+                                 spark.table("staging.stg_yellow_tripdata"),
                                  spark.table("core.dim_zones"), zones)
     _store(report, "core.data_test_results", root)
     if stop_on_error:
