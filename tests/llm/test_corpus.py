@@ -153,7 +153,14 @@ def test_url_rules_and_nulls(spark):
     given = ["http://A.example.ORG/es/1?x", "https://example.org/en/12", "x://shop.com/de/1", None, "no scheme", "http://com"]
     found = _rows(urls.filter_urls(spark.createDataFrame(list(enumerate(given)), "page_id int, url string")), "page_id")
     assert [found[k]["rule"] for k in range(6)] == ["example.org/es/", "example.org/en/1", "com/de/", None, None, None]
-    assert [found[k]["verdict"] for k in range(3)] == ["block", "allow", "block"] and found[3]["host"] == found[4]["path"] == ""
+    assert [found[k]["verdict"] for k in range(3)] == ["block", "block", "block"] and found[3]["host"] == found[4]["path"] == ""
+
+
+def test_a_blocked_branch_of_an_allowed_host(spark):
+    given = ["http://example.org/en/1", "http://www.example.org/en/19/a", "http://example.org/en/2", "http://shop.com/fr/1"]
+    found = _rows(urls.filter_urls(spark.createDataFrame(list(enumerate(given)), "page_id int, url string")), "page_id")
+    assert [(found[k]["rule"], found[k]["verdict"]) for k in range(4)] == [
+        ("example.org/en/1", "block"), ("example.org/en/1", "block"), ("org/", "allow"), ("com/fr/", "allow")]
 
 
 def test_a_template_without_labels_is_judged_by_other_hosts(spark):
