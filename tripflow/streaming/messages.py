@@ -35,11 +35,14 @@ CSV_RIDE_FIELDS = ["vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime",
 
 def read_message_files(spark: SparkSession, folder: str, file_glob: str = "ride_messages*.parquet",
                        files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of envelope rows from Parquet files in ``folder``."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    """A stream of envelope rows from the Parquet tables in ``folder``.
+
+    A table is a single file or, as Spark writes it, a folder of files.
+    """
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def read_kafka_topics(spark: SparkSession, servers: str, topics: Sequence[str],
