@@ -7,9 +7,11 @@ import pytest
 
 from compare import data_dir
 from tripflow.streaming import enrich as se
+from tripflow.streaming import jobs as sj
 
 JOBS = [
     se.stream_fact_rides,
+    sj.stream_key_changelog,
 ]
 
 
