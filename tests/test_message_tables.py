@@ -12,6 +12,7 @@ from tripflow.streaming import jobs as sj
 JOBS = [
     se.stream_fact_rides,
     sj.stream_key_changelog,
+    sj.stream_green_json_load,
 ]
 
 
