@@ -13,6 +13,7 @@ JOBS = [
     se.stream_fact_rides,
     sj.stream_key_changelog,
     sj.stream_green_json_load,
+    sj.stream_late_window_counts,
 ]
 
 
