@@ -14,6 +14,7 @@ JOBS = [
     sj.stream_key_changelog,
     sj.stream_green_json_load,
     sj.stream_late_window_counts,
+    sj.stream_latest_dropoff_zones,
 ]
 
 
