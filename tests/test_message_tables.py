@@ -15,6 +15,7 @@ JOBS = [
     sj.stream_green_json_load,
     sj.stream_late_window_counts,
     sj.stream_latest_dropoff_zones,
+    sj.stream_longest_streak,
 ]
 
 
