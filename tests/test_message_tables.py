@@ -16,6 +16,7 @@ JOBS = [
     sj.stream_late_window_counts,
     sj.stream_latest_dropoff_zones,
     sj.stream_longest_streak,
+    sj.stream_merge_topics_pickup_counts,
 ]
 
 
