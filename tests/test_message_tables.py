@@ -17,6 +17,7 @@ JOBS = [
     sj.stream_latest_dropoff_zones,
     sj.stream_longest_streak,
     sj.stream_merge_topics_pickup_counts,
+    sj.stream_payment_sessions,
 ]
 
 
