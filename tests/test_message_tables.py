@@ -18,6 +18,7 @@ JOBS = [
     sj.stream_longest_streak,
     sj.stream_merge_topics_pickup_counts,
     sj.stream_payment_sessions,
+    sj.stream_payment_type_counts,
 ]
 
 
