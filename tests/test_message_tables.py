@@ -19,6 +19,7 @@ JOBS = [
     sj.stream_merge_topics_pickup_counts,
     sj.stream_payment_sessions,
     sj.stream_payment_type_counts,
+    sj.stream_pickup_tumbling_upsert,
 ]
 
 
