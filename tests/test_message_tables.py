@@ -20,6 +20,7 @@ JOBS = [
     sj.stream_payment_sessions,
     sj.stream_payment_type_counts,
     sj.stream_pickup_tumbling_upsert,
+    sj.stream_price_branch,
 ]
 
 
