@@ -21,6 +21,7 @@ JOBS = [
     sj.stream_payment_type_counts,
     sj.stream_pickup_tumbling_upsert,
     sj.stream_price_branch,
+    sj.stream_popular_destination_5min,
 ]
 
 
