@@ -8,6 +8,7 @@ import pytest
 from compare import data_dir
 from tripflow.streaming import enrich as se
 from tripflow.streaming import jobs as sj
+from tripflow.streaming import resent as sr
 
 JOBS = [
     se.stream_fact_rides,
@@ -22,6 +23,7 @@ JOBS = [
     sj.stream_pickup_tumbling_upsert,
     sj.stream_price_branch,
     sj.stream_popular_destination_5min,
+    sr.stream_resent_rides,
 ]
 
 
