@@ -24,6 +24,7 @@ JOBS = [
     sj.stream_price_branch,
     sj.stream_popular_destination_5min,
     sr.stream_resent_rides,
+    sj.stream_rides_csv_parse,
 ]
 
 
