@@ -25,6 +25,7 @@ JOBS = [
     sj.stream_popular_destination_5min,
     sr.stream_resent_rides,
     sj.stream_rides_csv_parse,
+    sj.stream_rides_pickup_join,
 ]
 
 
