@@ -26,6 +26,7 @@ JOBS = [
     sr.stream_resent_rides,
     sj.stream_rides_csv_parse,
     sj.stream_rides_pickup_join,
+    sj.stream_route_stats,
 ]
 
 
