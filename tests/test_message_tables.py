@@ -27,6 +27,7 @@ JOBS = [
     sj.stream_rides_csv_parse,
     sj.stream_rides_pickup_join,
     sj.stream_route_stats,
+    sj.stream_state_expiry,
 ]
 
 
