@@ -28,6 +28,7 @@ JOBS = [
     sj.stream_rides_pickup_join,
     sj.stream_route_stats,
     sj.stream_state_expiry,
+    sj.stream_vendor_counts,
 ]
 
 
