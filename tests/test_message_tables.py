@@ -29,6 +29,7 @@ JOBS = [
     sj.stream_route_stats,
     sj.stream_state_expiry,
     sj.stream_vendor_counts,
+    sj.stream_vendor_sliding_counts,
 ]
 
 
