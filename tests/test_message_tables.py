@@ -30,6 +30,7 @@ JOBS = [
     sj.stream_state_expiry,
     sj.stream_vendor_counts,
     sj.stream_vendor_sliding_counts,
+    se.stream_tip_scoring,
 ]
 
 
