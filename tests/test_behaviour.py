@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from tripflow.functions.codes import base_code, distance_band, payment_type_description
 from tripflow.operators.joins import not_in
-from tripflow.operators.merge import change_history, insert_new, latest_per_key, patch_merge, version_order
+from tripflow.operators.merge import change_history, insert_new, insert_new_in_order, latest_per_key, patch_merge, version_order
 from tripflow.plans import load_jobs as lj
 from tripflow.plans import report_jobs as rj
 from tripflow.plans import reports as rp
@@ -72,6 +72,15 @@ def test_insert_new_keeps_batch_duplicates(spark):
     assert sorted(r.k for r in insert_new(staged, target, "k").collect()) == ["a", "a"]
 
 
+def test_ordered_insert_shuffles_each_new_row_once(spark):
+    staged = spark.createDataFrame([("a", "f1"), ("a", "f1"), ("a", "f2"), ("b", "f2"), ("c", "f2"), (None, "f1")], "k string, file string")
+    target = spark.createDataFrame([("b",)], "k string")
+    for old, expected in ((None, ["a", "a", "b", "c"]), (target, ["a", "a", "c"])):
+        new = insert_new_in_order(staged, old, "k", "file")
+        assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert sorted(r.k for r in new.collect()) == expected
+
+
 def test_merge_load_rerun_adds_nothing(spark):
     base = data_dir("sf0.001")
     yellow = spark.read.parquet(f"{base}/yellow_trips.parquet")
