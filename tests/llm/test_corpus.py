@@ -192,6 +192,16 @@ def test_a_toxic_passage_in_a_fluent_text_is_rejected(spark):
     assert sum(found[k]["accepted"] for k in range(400) if k % 4) > 280
 
 
+def test_words_are_learned_from_all_labelled_texts(spark):
+    # Made up: each toxic text has the same word, which no trusted text has.
+    docs = spark.range(14_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'all fine', 'curse') as text", "'en' as lang")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2 = 0) as quality", "int(doc_id % 2) as toxic")
+    taught = docs.filter(quality._TAUGHT)
+    good, bad = taught.filter("doc_id % 2 = 0").count(), taught.filter("doc_id % 2 = 1").count()
+    weights = quality.train_judge(docs, labels, ("perplexity", "toxicity")).toxic.value.weights
+    assert np.allclose(weights, np.log((bad + 0.5) / (bad + 1) * (good + 1) / 0.5) - 2 * np.sqrt(1 / (bad + 0.5) + 2))
+
+
 def test_likeness_bounds(docs):
     found = digests.compare_texts(docs.select("doc_id", "text", F.col("text").alias("edited"), F.lit(7).cast("long").alias("next_id")))
     found = _rows(found)
