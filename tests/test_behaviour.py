@@ -460,6 +460,7 @@ def test_sql_over_views_matches_dataframe_report(spark):
     low = run_sql(spark, {"fact_trips": facts}, BOROUGH_TAKINGS_SQL, service="Green",
                   day="2022-09-18", threshold=Decimal("0"))
     assert low.count() >= via_sql.count()
+    spark.catalog.dropTempView("fact_trips")
 
 
 def test_upsert_sink_snapshots_keep_the_latest_rows(spark):
